@@ -9,3 +9,11 @@ term, batched network inference), always over Arrow batches.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's executor-side functions (pandas UDF bodies) by value, so
+# Python workers need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -1,0 +1,68 @@
+"""Term hashing for hashed term-frequency features.
+
+Spark ML's ``HashingTF`` places a term in bucket
+``nonNegativeMod(murmur3_x86_32(utf8(term), seed=42), n)``.  Spark SQL's
+``hash()`` differs from it on inputs whose length is not a multiple of four, so
+the long-form hashed counts compute the standard MurmurHash3 here, once per
+distinct term, inside an Arrow-batched pandas UDF.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_M32 = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _M32
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
+    h = seed & _M32
+    n = len(data)
+    body = n - n % 4
+    for i in range(0, body, 4):
+        k = int.from_bytes(data[i : i + 4], "little")
+        k = (k * _C1) & _M32
+        k = _rotl(k, 15)
+        k = (k * _C2) & _M32
+        h ^= k
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _M32
+    tail = data[body:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = (k * _C1) & _M32
+        k = _rotl(k, 15)
+        k = (k * _C2) & _M32
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _M32
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _M32
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket(term: str, n: int, seed: int = 42) -> int:
+    """The hashed-features bucket of one term."""
+    return murmur3_32(term.encode("utf-8"), seed) % n
+
+
+def bucket_column(term_col, n: int) -> Column:
+    """Bucket of each term, computed in Python over Arrow batches.  Apply it to
+    distinct terms and join back, so each term is hashed once."""
+
+    @F.pandas_udf("int")
+    def _bucket(terms: pd.Series) -> pd.Series:
+        return terms.map(lambda t: None if t is None else term_bucket(t, n)).astype("Int32")
+
+    c = F.col(term_col) if isinstance(term_col, str) else term_col
+    return _bucket(c)
