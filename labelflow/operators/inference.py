@@ -1,0 +1,56 @@
+"""Batched inference of a caller-supplied ONNX image network.
+
+``predict_batch_udf`` loads the model once per Python worker and feeds it Arrow
+batches of flattened pixels; the network's feature map is average-pooled over
+its spatial positions into one vector per image.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def embed_pixels(
+    pixels: DataFrame,
+    model_path: str,
+    height: int,
+    width: int,
+    channels_first: bool = True,
+    batch_size: int = 64,
+    pixel_col: str = "pixels",
+    out: str = "embedding",
+) -> DataFrame:
+    """Run the network over ``height x width x 3`` pixel rows and keep the
+    per-channel average of its output feature map."""
+
+    def make_predict_fn():
+        import onnxruntime as ort
+
+        session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        spec = session.get_inputs()[0]
+        batched = len(spec.shape) == 4
+
+        def predict(x: np.ndarray) -> np.ndarray:
+            imgs = x.reshape(-1, height, width, 3).astype(np.float32)
+            if channels_first:
+                imgs = imgs.transpose(0, 3, 1, 2)
+            if batched:
+                maps = session.run(None, {spec.name: imgs})[0]
+            else:
+                maps = np.stack([session.run(None, {spec.name: im})[0] for im in imgs])
+            axes = (2, 3) if channels_first else (1, 2)
+            return maps.mean(axis=axes).astype(np.float32)
+
+        return predict
+
+    embed = predict_batch_udf(
+        make_predict_fn,
+        return_type=T.ArrayType(T.FloatType()),
+        batch_size=batch_size,
+        input_tensor_shapes=[[height * width * 3]],
+    )
+    return pixels.select("path", embed(F.col(pixel_col)).alias(out))

@@ -16,6 +16,7 @@ from labelflow.functions.keys import uniform_draw, uniform_draw_sql
 from labelflow.functions.text import clean_review_text
 from labelflow.functions.wordlists import SPARK_ENGLISH_STOP_WORDS_181
 from labelflow.operators import features
+from labelflow.operators import text as text_ops
 from labelflow.operators.labels import threshold_label as threshold_expr
 from labelflow.operators.numbering import dense_number
 from labelflow.session import job_dir, read_table
@@ -270,3 +271,10 @@ def hashing_tf(spark: SparkSession, data_dir: str, n: int = VOCAB_SIZE) -> DataF
     """Token counts per hash bucket, as Spark ML's hashed term frequencies."""
     hashed = features.hashed_counts(_filtered(spark, data_dir), "id", "filtered", n)
     return hashed.select(F.col("id").cast("int"), F.col("bucket").cast("int"), F.col("count").cast("long"))
+
+
+def stem_corpus(spark: SparkSession, data_dir: str, stemmer=text_ops.suffix_stem) -> DataFrame:
+    """Each prepared review's stop-word-filtered tokens mapped to their stems:
+    every distinct word is stemmed once by ``stemmer`` and only stems longer
+    than two characters are kept."""
+    return text_ops.stem_corpus(_filtered(spark, data_dir), "id", "filtered", stemmer, 3, "stems")
