@@ -114,7 +114,7 @@ def pet_split(spark: SparkSession, data_dir: str, seed=HOLDOUT_SEED) -> DataFram
     return quota_parts(labelled, "path", "label", q, seed, "validation", "training")
 
 
-PET_SPLIT_SQL = _PET_SPLIT_SQL.replace("{held}", "validation").replace("{kept}", "training")
+PET_SPLIT_ROWS_SQL = _PET_SPLIT_SQL.replace("{held}", "validation").replace("{kept}", "training")
 
 
 def _with_sample(split: DataFrame, train_k: int, val_k: int, seed=SAMPLE_SEED) -> DataFrame:
@@ -166,7 +166,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLIT_SUMMARY_SQL = f"""
-SELECT split, label, count(*)::BIGINT AS n_files FROM ({PET_SPLIT_SQL}) GROUP BY ROLLUP (split, label)
+SELECT split, label, count(*)::BIGINT AS n_files FROM ({PET_SPLIT_ROWS_SQL}) GROUP BY ROLLUP (split, label)
 """
 
 
