@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,20 +95,34 @@ def standardize(df: DataFrame, key: str, vec: str, out: str = "z") -> DataFrame:
     return df.select(key, z(vec).alias(out))
 
 
+def covariance(df: DataFrame, vec: str) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample covariance matrix of a vector column.  The Pearson
+    matrix is a distributed tree aggregate in the JVM; scaling it by the
+    deviations gives the covariance (0 for constant dimensions).  Only the
+    width x width result reaches the driver."""
+    vectors = df.select(array_to_vector(vec).alias("features"))
+    corr = Correlation.corr(vectors, "features", "pearson").first()[0].toArray()
+    s = vectors.select(Summarizer.metrics("mean", "variance").summary(F.col("features")).alias("s")).first()["s"]
+    sd = np.sqrt(np.maximum(np.asarray(s["variance"].toArray()), 0.0))
+    cov = np.nan_to_num(corr, nan=0.0) * np.outer(sd, sd)
+    return np.asarray(s["mean"].toArray()), cov
+
+
 def principal_axes(df: DataFrame, vec: str, k: int) -> tuple[np.ndarray, np.ndarray, float]:
     """Mean, the ``k`` leading unit directions (columns, each signed so its
     largest-magnitude entry is positive) and the share of total variance they
-    explain.  The covariance is a distributed aggregate; only the
-    width x width matrix meets the driver."""
-    vectors = df.select(array_to_vector(vec).alias("features"))
-    model = PCA(k=k, inputCol="features", outputCol="_p").fit(vectors)
-    pc = model.pc.toArray().copy()
+    explain, from the eigen-decomposition of the covariance matrix."""
+    mean, cov = covariance(df, vec)
+    values, vecs = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1][:k]
+    values = np.clip(values, 0.0, None)
+    pc = vecs[:, order].copy()
     for j in range(pc.shape[1]):
         i = int(np.argmax(np.abs(pc[:, j])))
         if pc[i, j] < 0:
             pc[:, j] = -pc[:, j]
-    explained = float(np.sum(model.explainedVariance.toArray()))
-    mean, _, _ = population_moments(df, vec)
+    total = float(values.sum())
+    explained = float(values[order].sum() / total) if total > 0 else 0.0
     return mean, pc, explained
 
 
