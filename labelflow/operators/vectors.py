@@ -137,3 +137,62 @@ def project(df: DataFrame, key: str, vec: str, mean: np.ndarray, axes: np.ndarra
         return pd.Series(list((m - mean) @ axes))
 
     return df.select(key, proj(vec).alias(out))
+
+
+def signature_neighbours(
+    df: DataFrame,
+    key: str,
+    vec: str,
+    k: int = 5,
+    tables: int = 4,
+    bits: int = 16,
+    window: int = 8,
+    seed: int = 7,
+) -> DataFrame:
+    """Approximate top-``k`` cosine neighbours of every non-zero vector without
+    comparing all pairs.
+
+    Each of ``tables`` random-hyperplane signatures (``bits`` sign bits) orders
+    the vectors; within that order every vector meets its ``window`` successors
+    (and so its ``window`` predecessors), found by an equi-join on position.
+    Candidates per vector are at most ``2 * window * tables`` however many
+    vectors share a signature, so no group of pairs ever grows with the data.
+    Candidates are scored by exact cosine and the best ``k`` kept, as
+    ``(key, neighbour, cosine, rank)``."""
+    from labelflow.operators.numbering import dense_number
+
+    first = df.select(F.size(vec).alias("_w")).where(F.col("_w") > 0).first()
+    if first is None:
+        return df.sparkSession.createDataFrame([], f"{key} string, neighbour string, cosine double, rank int")
+    width = int(first[0])
+    planes = np.random.default_rng(seed).normal(size=(tables, bits, width))
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    @F.pandas_udf("array<long>")
+    def signatures(vs: pd.Series) -> pd.Series:
+        m = np.stack(vs.values).astype(np.float64)
+        signs = np.einsum("nd,tbd->ntb", m, planes) > 0
+        return pd.Series(list((signs * weights).sum(axis=2)))
+
+    usable = df.where((F.size(vec) == width) & F.exists(vec, lambda x: x != 0)).select(key, vec)
+    coded = usable.select(key, F.posexplode(signatures(vec)).alias("t", "code"))
+    placed = dense_number(coded, [F.col("t"), F.col("code"), F.col(key)], "pos").select("t", "pos", key)
+    ahead = placed.select("t", "pos", F.col(key).alias("_a"), F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_d"))
+    ahead = ahead.select("t", (F.col("pos") + F.col("_d")).alias("pos"), "_a")
+    pairs = ahead.join(placed.withColumnRenamed(key, "_b"), ["t", "pos"]).select("_a", "_b")
+    pairs = pairs.unionByName(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))).distinct()
+
+    @F.pandas_udf("double")
+    def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
+        x = np.stack(a.values).astype(np.float64)
+        y = np.stack(b.values).astype(np.float64)
+        return pd.Series((x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)))
+
+    left = usable.select(F.col(key).alias("_a"), F.col(vec).alias("_va"))
+    right = usable.select(F.col(key).alias("_b"), F.col(vec).alias("_vb"))
+    scored = pairs.join(left, "_a").join(right, "_b").select("_a", "_b", cosine("_va", "_vb").alias("cosine"))
+    from pyspark.sql import Window
+
+    best = Window.partitionBy("_a").orderBy(F.col("cosine").desc(), F.col("_b"))
+    ranked = scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(F.col("_a").alias(key), F.col("_b").alias("neighbour"), "cosine", "rank")

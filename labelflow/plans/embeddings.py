@@ -104,3 +104,10 @@ def embedding_projection_map(spark: SparkSession, data_dir: str, thumb: int = 50
     files = read_table(spark, data_dir, "image_files").join(coords.select("path"), "path", "left_semi")
     thumbs = img.preprocess_images(img.decode_images(files), thumb, "unit", "thumbnail")
     return coords.join(thumbs, "path", "left").select("path", "x", "y", "thumbnail")
+
+
+def approx_similar_images(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every embedded image, its ``k`` most similar images by cosine, found
+    among signature-order neighbours instead of all pairs."""
+    rows = _embedded(spark, data_dir, full_width=False)
+    return vectors.signature_neighbours(rows, "path", "embedding", k)

@@ -37,14 +37,20 @@ CLEAN_SQL = (
 )
 
 
-def books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review export with exact repeated rows (same row_id) counted once."""
-    return read_table(spark, data_dir, BOOKS).dropDuplicates(["row_id"])
+def books(spark: SparkSession, data_dir: str, cols=None) -> DataFrame:
+    """The review export (or the named columns of it) with exact repeated rows
+    counted once.  Rows equal in row_id are copies, so de-duplicating the
+    projected columns is the same as keeping one row per row_id, and it is a
+    hash aggregation over only the columns a job reads."""
+    rows = read_table(spark, data_dir, BOOKS)
+    return (rows.select(*cols) if cols else rows).distinct()
 
 
 def prepare(raw: DataFrame) -> DataFrame:
-    """Clean the text, derive the binary label and drop rows with a null in any
-    source column; ``id`` is added by :func:`review_prep`."""
+    """Drop rows with a null in any source column, clean the text and derive
+    the binary label; ``id`` is added by :func:`review_prep`.  The null test is
+    row-local, so it runs before any de-duplication and only three columns
+    travel on."""
     complete = raw.na.drop(how="any", subset=SOURCE_COLUMNS)
     return complete.select(
         clean_review_text("reviewText").alias("reviewText"),
@@ -56,7 +62,7 @@ def prepare(raw: DataFrame) -> DataFrame:
 def review_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, labelled, complete reviews numbered 1..N by row_id (gap-free,
     the same on any partitioning)."""
-    prepared = prepare(books(spark, data_dir))
+    prepared = prepare(read_table(spark, data_dir, BOOKS)).distinct()
     numbered = dense_number(prepared, [F.col("row_id")], "id")
     return numbered.select(F.col("id").cast("int"), "reviewText", "label", "row_id")
 
@@ -72,7 +78,8 @@ FROM (SELECT DISTINCT * FROM book_reviews) WHERE {_NOT_NULL_SQL}
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned review text of each distinct row (null stays null)."""
-    return books(spark, data_dir).select("row_id", clean_review_text("reviewText").alias("clean"))
+    rows = books(spark, data_dir, ["row_id", "reviewText"])
+    return rows.select("row_id", clean_review_text("reviewText").alias("clean"))
 
 
 CLEAN_TEXT_SQL = f"""
@@ -83,7 +90,8 @@ SELECT row_id, {CLEAN_SQL.format(c='reviewText')} AS clean FROM (SELECT DISTINCT
 def threshold_label(spark: SparkSession, data_dir: str, t: int = 4) -> DataFrame:
     """Binary label of each distinct row: below ``t`` stars is 0, otherwise
     (null and out-of-range ratings included) 1."""
-    return books(spark, data_dir).select("row_id", "overall", threshold_expr("overall", t).alias("label"))
+    rows = books(spark, data_dir, ["row_id", "overall"])
+    return rows.select("row_id", "overall", threshold_expr("overall", t).alias("label"))
 
 
 THRESHOLD_LABEL_SQL = """
@@ -94,7 +102,7 @@ FROM (SELECT DISTINCT * FROM book_reviews)
 
 def dense_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct row_ids numbered 1..N in ascending order, without a global window."""
-    ids = books(spark, data_dir).select("row_id")
+    ids = books(spark, data_dir, ["row_id"])
     return dense_number(ids, [F.col("row_id")], "id").select("row_id", "id")
 
 
@@ -161,10 +169,10 @@ def review_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     to a quarantine table with reason 'bad_rating' (checked first) or 'no_text'."""
     out_dir = out_dir or job_dir(spark, "review_csv_ingest")
     raw = read_parquet(spark, f"{data_dir.rstrip('/')}/{BOOKS}.parquet", BOOK_REVIEW_SCHEMA)
-    rows = raw.dropDuplicates(["row_id"]).select(
+    rows = raw.select(
         "row_id", "asin", "overall", "reviewText", "reviewerID", "unixReviewTime",
         review_date_col("unixReviewTime").alias("review_date"),
-    )
+    ).distinct()
     reason = (
         F.when(F.col("overall").isNull() | ~F.col("overall").between(1, 5), F.lit("bad_rating"))
         .when(F.col("reviewText").isNull(), F.lit("no_text"))

@@ -25,10 +25,11 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, models and streaming checkpoints below it, so every
-    executor and a restarted driver see the same files.  Only a local session with
-    no setting gets a private folder of its own (and sets it, so later calls in
-    the session agree); a cluster session without the setting is an error, since
-    a machine-local folder would not survive the loss of that machine.
+    executor and a restarted driver see the same files.  The folder also becomes
+    the SparkContext checkpoint folder when none is set.  Only a local session
+    with no setting gets a private folder of its own; a cluster session without
+    the setting is an error, since a machine-local folder would not survive the
+    loss of that machine.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
@@ -43,11 +44,9 @@ def shared_root(spark: SparkSession) -> str:
                 "before running jobs that write tables or checkpoints"
             )
         root = tempfile.mkdtemp(prefix="labelflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
+    checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not checkpoint.isDefined():
         spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
     return root.rstrip("/")
 
 

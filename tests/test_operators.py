@@ -297,3 +297,29 @@ def test_no_row_at_a_time_python_udfs_in_text_plans(spark):
     df = spark.createDataFrame([(1, "Some text, here!")], "k int, t string")
     plan = df.select(filter_words("t"), clean_review_text("t"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_signature_neighbours_recall_against_brute_force(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(6, 32))
+    m = np.vstack([c + 0.3 * rng.normal(size=(40, 32)) for c in centres])
+    # A block of identical vectors and a zero vector are odd rows on purpose.
+    m = np.vstack([m, np.tile(m[:1], (30, 1)), np.zeros((1, 32))])
+    rows = [(f"p{i:04d}", m[i].tolist()) for i in range(len(m))]
+    df = spark.createDataFrame(rows, "path string, v array<double>")
+    got = vectors.signature_neighbours(df, "path", "v", k=5, tables=6, bits=10, window=10).collect()
+    found = {}
+    for r in got:
+        found.setdefault(r["path"], set()).add(r["neighbour"])
+    unit = m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-12)
+    sims = unit @ unit.T
+    np.fill_diagonal(sims, -np.inf)
+    hits = total = 0
+    for i in range(len(m) - 1):
+        best = sims[i].max()
+        truth = {f"p{j:04d}" for j in np.argsort(-sims[i])[:5] if sims[i, j] >= best - 1.0}
+        hits += len(truth & found.get(f"p{i:04d}", set()))
+        total += len(truth)
+    assert f"p{len(m) - 1:04d}" not in found
+    assert all(len(v) <= 5 for v in found.values())
+    assert hits / total >= 0.8
