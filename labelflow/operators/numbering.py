@@ -66,10 +66,16 @@ def dense_number(
     unless a column says otherwise).  The order must be total (end it with a
     unique key) for the numbering to be reproducible."""
     tagged = _ranged_and_tagged(df, order_cols, num_partitions)
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_lf_n"))
-    # One row per range partition: a bounded, tiny table.
-    w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, F.coalesce(F.sum("_lf_n").over(w), F.lit(0)).alias("_lf_off"))
+    # One count per range partition: a bounded list, turned into offsets on the
+    # driver and broadcast back as a small literal table.
+    counts = sorted(
+        (r[0], r[1]) for r in tagged.groupBy(_PID).agg(F.count(F.lit(1))).collect()
+    )
+    running, table = 0, []
+    for pid, n in counts:
+        table.append((pid, running))
+        running += n
+    offsets = df.sparkSession.createDataFrame(table or [(0, 0)], f"{_PID} int, _lf_off long")
     return (
         tagged.join(F.broadcast(offsets), _PID)
         .withColumn(out, (F.col("_lf_off") + F.col(_IDX) + F.lit(start)).cast("long"))

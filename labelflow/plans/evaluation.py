@@ -15,12 +15,17 @@ from labelflow.operators.numbering import rank_within_groups
 from labelflow.session import read_table
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "predictions").distinct().where(F.col("label").isNotNull())
+def _scored(spark: SparkSession, data_dir: str, cols=("run_id", "id", "label", "prediction", "probability")) -> DataFrame:
+    """Scored rows with a label, exact repeats once.  Repeated rows are exact
+    copies, so de-duplicating only the columns a metric reads is the same and
+    keeps the unused logits out of the shuffle."""
+    rows = read_table(spark, data_dir, "predictions").where(F.col("label").isNotNull())
+    return rows.select(*cols).distinct()
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.confusion(_scored(spark, data_dir), "run_id", "label", "prediction")
+    scored = _scored(spark, data_dir, ("run_id", "id", "label", "prediction"))
+    return metrics.confusion(scored, "run_id", "label", "prediction")
 
 
 _DEDUP = "(SELECT DISTINCT * FROM predictions) p WHERE label IS NOT NULL"
