@@ -6,8 +6,9 @@ A global ``row_number()`` window puts every row in one partition.  Instead:
    so even a key value shared by a third of the rows spreads over many tasks),
    sort inside each partition and tag every row with its partition id and its
    index inside the partition;
-2. checkpoint that tagged table to the shared checkpoint folder, so the tags are
-   data, identical on every later read and after any executor loss;
+2. write that tagged table under the shared checkpoint folder and read it back,
+   so the tags are data, identical on every later read and after any executor
+   loss;
 3. count rows per partition (one tiny row per partition), turn the counts into
    offsets, broadcast them and add them to the in-partition index.
 
@@ -23,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelflow.session import shared_root
+from labelflow.session import cut_lineage
 
 _PID = "_lf_pid"
 _IDX = "_lf_idx"
@@ -51,8 +52,7 @@ def _ranged_and_tagged(df: DataFrame, order_cols, num_partitions) -> DataFrame:
     tagged = ranged.withColumn(_PID, pid).withColumn(
         _IDX, F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     )
-    shared_root(df.sparkSession)
-    return tagged.checkpoint(eager=True)
+    return cut_lineage(tagged, "ranked")
 
 
 def dense_number(

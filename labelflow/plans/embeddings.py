@@ -111,3 +111,12 @@ def approx_similar_images(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     among signature-order neighbours instead of all pairs."""
     rows = _embedded(spark, data_dir, full_width=False)
     return vectors.signature_neighbours(rows, "path", "embedding", k)
+
+
+def embedding_tsne_map(spark: SparkSession, data_dir: str, neighbours: int = 10, rounds: int = 20) -> DataFrame:
+    """A neighbour-preserving nonlinear 2-D layout of the embeddings: points
+    that are near by cosine are pulled together, random points pushed apart."""
+    from labelflow.operators.layout import neighbour_layout
+
+    rows = _embedded(spark, data_dir)
+    return neighbour_layout(rows, "path", "embedding", neighbours, rounds)

@@ -55,12 +55,21 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/labelflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` under the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
+    """Materialise ``df`` as a table in a fresh folder under the shared
+    checkpoint folder and return it read back, cutting its lineage.
 
-    Used where a result feeds several later jobs (fit, score, write) so the plan
-    that produced it is not re-run, and so a lost executor costs a re-read rather
-    than a recompute of the whole chain.
+    Used where a result feeds several later jobs (fit, score, write), so the
+    plan that produced it is not re-run, a lost executor costs a re-read rather
+    than a recompute of the whole chain, and values computed once (partition
+    tags, random draws) stay fixed for every later reader.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_and_read(df, job_dir(df.sparkSession, name))
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` (replacing an earlier attempt
+    of the same step) and return the table read back: a lineage cut through the
+    ordinary query path, for plans that carry Python stages."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -323,3 +323,18 @@ def test_signature_neighbours_recall_against_brute_force(spark):
     assert f"p{len(m) - 1:04d}" not in found
     assert all(len(v) <= 5 for v in found.values())
     assert hits / total >= 0.8
+
+
+def test_neighbour_layout_preserves_neighbourhoods(spark):
+    from labelflow.operators.layout import neighbour_layout, neighbour_preservation
+
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(5, 24)) * 3
+    m = np.vstack([c + rng.normal(size=(30, 24)) for c in centres])
+    df = spark.createDataFrame([(f"p{i:03d}", m[i].tolist()) for i in range(len(m))], "path string, v array<double>")
+    got = {r["path"]: (r["x"], r["y"]) for r in neighbour_layout(df, "path", "v", neighbours=8, rounds=15).collect()}
+    layout = np.array([got[f"p{i:03d}"] for i in range(len(m))])
+    assert np.isfinite(layout).all()
+    kept = neighbour_preservation(m, layout, 10)
+    random_kept = neighbour_preservation(m, rng.normal(size=layout.shape), 10)
+    assert kept > 3 * random_kept and kept > 0.3
