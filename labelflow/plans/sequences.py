@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.functions.text import concat_fields as concat_expr
-from labelflow.functions.text import filter_words, pad_left, space_words
+from labelflow.functions.text import filter_words, pad_left
 from labelflow.functions.text import strip_placeholders as strip_expr
 from labelflow.functions.wordlists import ASCII_PUNCTUATION, ENGLISH_STOP_WORDS_179
 from labelflow.operators import profile
@@ -356,9 +356,8 @@ def length_histogram(spark: SparkSession, data_dir: str, top: int = 24) -> DataF
         .groupBy("dataset", "bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    grid = (
-        spark.createDataFrame([("product",), ("hotel",)], "dataset string")
-        .join(spark.range(0, top).select(F.col("id").cast("int").alias("bin")), how="cross")
+    grid = spark.createDataFrame(
+        [(d, b) for d in ("product", "hotel") for b in range(top)], "dataset string, bin int"
     )
     return grid.join(counts, ["dataset", "bin"], "left").select(
         "dataset", "bin", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
