@@ -19,7 +19,7 @@ from labelflow.operators import features
 from labelflow.operators import text as text_ops
 from labelflow.operators.labels import threshold_label as threshold_expr
 from labelflow.operators.numbering import dense_number
-from labelflow.session import job_dir, read_table
+from labelflow.session import cut_lineage, job_dir, read_table
 from labelflow.sources.ingest import BOOK_REVIEW_SCHEMA, read_parquet, validate_and_store
 
 BOOKS = "book_reviews"
@@ -237,7 +237,8 @@ def count_vectorize(
 ) -> DataFrame:
     """Counts of vocabulary terms per review: the ``size`` most frequent terms
     found in at least ``min_docs`` reviews (ties by term)."""
-    counts = features.term_counts(_filtered(spark, data_dir), "id", "filtered")
+    # Term counts feed both the vocabulary and the final join: written once.
+    counts = cut_lineage(features.term_counts(_filtered(spark, data_dir), "id", "filtered"), "term_counts")
     vocab = features.frequent_vocabulary(counts, size, min_docs)
     return features.vocabulary_counts(counts, vocab, "id")
 
@@ -259,7 +260,7 @@ SELECT tc.id, tc.term, v.term_index, tc.cnt::BIGINT AS count FROM tc JOIN v USIN
 def tf_idf(spark: SparkSession, data_dir: str, min_df: int = MIN_DF) -> DataFrame:
     """Vocabulary counts weighted by ``ln((D + 1) / (df + 1))``, 0 below ``min_df``."""
     prepared = review_prep(spark, data_dir)
-    counts = features.term_counts(filtered_of(tokens_of(prepared)), "id", "filtered")
+    counts = cut_lineage(features.term_counts(filtered_of(tokens_of(prepared)), "id", "filtered"), "term_counts")
     vocab = features.frequent_vocabulary(counts, VOCAB_SIZE, MIN_DOCS)
     in_vocab = features.vocabulary_counts(counts, vocab, "id")
     return features.idf_weights(in_vocab, "id", prepared.count(), min_df)

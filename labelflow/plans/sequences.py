@@ -17,7 +17,7 @@ from labelflow.operators import profile
 from labelflow.operators import text as text_ops
 from labelflow.operators.labels import median_band, one_hot
 from labelflow.operators.splits import positional_parts, seeded_positions
-from labelflow.session import job_dir, read_table
+from labelflow.session import cut_lineage, job_dir, read_table
 
 SHUFFLE_SEED = 1024
 THREE_CLASSES = ("positive", "neutral", "negative")
@@ -277,13 +277,14 @@ def build_sequences(
     median labels, one-hot targets, the word index, encoded ids (before
     padding, as ``ids``), padded ``sequence`` and the 85/8/7 positional split
     after a seeded shuffle.  Returns ``(rows, word_index)``."""
+    rows = cut_lineage(rows, "normalized")
     m = _median_of_distinct(rows, score)
     labelled = rows.withColumn("label", median_band(score, m))
     if two_class:
         labelled = labelled.withColumn("one_hot", one_hot("label", TWO_CLASSES, other_index=0))
     else:
         labelled = labelled.withColumn("one_hot", one_hot("label", THREE_CLASSES))
-    index = text_ops.build_word_index(labelled, key, "normalized")
+    index = cut_lineage(text_ops.build_word_index(labelled, key, "normalized"), "word_index")
     encoded = text_ops.encode_words(labelled, key, "normalized", index, "ids")
     shuffled = seeded_positions(labelled.select(key), key, seed, "pos")
     split = positional_parts(shuffled, "pos", [0.85, 0.93], ["train", "validation", "test"])
@@ -293,7 +294,8 @@ def build_sequences(
         .join(split.select(key, "pos", "split"), key)
         .withColumn("sequence", pad_left("ids", maxlen))
     )
-    return out, index
+    # The rows feed several writes and the caller: computed once.
+    return cut_lineage(out, "sequences"), index
 
 
 def _write_sequence_tables(rows: DataFrame, index: DataFrame, key: str, out_dir: str) -> None:
