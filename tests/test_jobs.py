@@ -145,3 +145,21 @@ def test_sentiment_model_beats_majority_baseline(spark, small, tmp_path):
         f1 += (lab / len(labels)) * (2 * prec * rec / (prec + rec) if prec + rec else 0.0)
     assert f1 >= majority_f1 - 1e-9
     assert os.path.isdir(str(tmp_path / "job" / "models" / "lr_tf"))
+
+
+def test_landmark_export_writes_bytes_and_keeps_existing_output(spark, small, tmp_path):
+    out = str(tmp_path / "export")
+    summary = images.landmark_sample_export(spark, small, out_dir=out).collect()
+    total = [r for r in summary if r["split"] is None and r["landmark_id"] is None][0]
+    written = [os.path.join(d, f) for d, _, fs in os.walk(os.path.join(out, "files")) for f in fs if f.endswith(".jpg")]
+    assert len(written) == total["n_files"]
+    files = {r["path"]: bytes(r["content"]) for r in spark.read.parquet(f"{small}/image_files.parquet").collect()}
+    sample = landmarks.landmark_sample_subset(spark, small).where("file_found").collect()
+    by_rel = {f"{r['split']}/{r['landmark_id']}/{r['id']}.jpg": files[r["source_path"]] for r in sample}
+    for path in written:
+        rel = os.path.relpath(path, os.path.join(out, "files"))
+        assert open(path, "rb").read() == by_rel[rel]
+    assert spark.read.parquet(f"{out}/bundles").count() == total["n_files"]
+    with pytest.raises(FileExistsError):
+        images.landmark_sample_export(spark, small, out_dir=out)
+    images.landmark_sample_export(spark, small, out_dir=out, overwrite=True)
