@@ -133,3 +133,12 @@ def head_batches_split(df: DataFrame, batch: str, fraction_den: int = 5, head: s
     n_batches = 0 if b is None else int(b) + 1
     cut = n_batches // fraction_den
     return df.withColumn(out, F.when(F.col(batch) < F.lit(cut), F.lit(head)).otherwise(F.lit(rest)))
+
+
+def pages_per_class(df: DataFrame, label: str, order_cols: Sequence, offset: int = 0, size: int = 8, out: str = "pos") -> DataFrame:
+    """Rows ``offset+1 .. offset+size`` of every class in ``order_cols`` order,
+    with their 1-based position in the class: one inspection page per class.
+    Positions come from the scalable per-group ranking, so a large class is
+    not sorted in one task."""
+    ranked = rank_within_groups(df, [label], list(order_cols), out)
+    return ranked.where((F.col(out) > offset) & (F.col(out) <= offset + size))

@@ -338,3 +338,47 @@ def test_neighbour_layout_preserves_neighbourhoods(spark):
     kept = neighbour_preservation(m, layout, 10)
     random_kept = neighbour_preservation(m, rng.normal(size=layout.shape), 10)
     assert kept > 3 * random_kept and kept > 0.3
+
+
+def test_vector_arithmetic(spark):
+    from labelflow.functions.arrays import dot, polynomial, vector_add, vector_scale
+
+    df = spark.createDataFrame([([1.0, 2.0, 3.0], [4.0, 5.0, 6.0]), ([1.0], [1.0, 2.0])], "a array<double>, b array<double>")
+    rows = df.select(vector_add("a", "b").alias("s"), vector_scale("a", 5).alias("m"),
+                     polynomial("a", [-5.0, 2.0, 1.0]).alias("p"), dot("a", "b").alias("d")).collect()
+    assert rows[0]["s"] == [5.0, 7.0, 9.0] and rows[0]["m"] == [5.0, 10.0, 15.0]
+    assert rows[0]["p"] == [-2.0, 3.0, 10.0] and rows[0]["d"] == 32.0
+    assert rows[1]["s"] is None and rows[1]["d"] is None
+
+
+def test_pages_per_class(spark):
+    from labelflow.operators.splits import pages_per_class
+
+    rows = [(f"{c}.{i}", c) for c in ("cats", "dogs") for i in range(20)]
+    df = spark.createDataFrame(rows, "path string, label string")
+    page = pages_per_class(df, "label", [F.col("path")], offset=8, size=8).collect()
+    by = {}
+    for r in page:
+        by.setdefault(r["label"], []).append(r["path"])
+    for c in ("cats", "dogs"):
+        want = sorted(f"{c}.{i}" for i in range(20))[8:16]
+        assert sorted(by[c]) == want
+
+
+def test_assemble_features(spark):
+    df = spark.createDataFrame([(1.0, [2.0, 3.0])], "x double, v array<double>")
+    assert list(features.assemble(df, ["x", "v"]).first()["features"]) == [1.0, 2.0, 3.0]
+
+
+def test_scan_image_folder(spark, tmp_path):
+    from labelflow.sources.files import scan_image_folder
+
+    px = [[(10, 20, 30), (40, 50, 60)]]
+    for label in ("cats", "dogs"):
+        folder = tmp_path / "train" / label
+        folder.mkdir(parents=True)
+        (folder / "a.bmp").write_bytes(_bmp(2, 1, px))
+    (tmp_path / "train" / "cats" / "broken.bmp").write_bytes(b"BM not an image")
+    rows = scan_image_folder(spark, str(tmp_path / "train")).collect()
+    assert sorted(r["label"] for r in rows) == ["cats", "dogs"]
+    assert all((r["height"], r["width"], r["n_channels"]) == (1, 2, 3) for r in rows)
