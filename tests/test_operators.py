@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labelflow.functions.hashing import term_bucket
 from labelflow.functions.keys import uniform_draw
@@ -382,3 +383,16 @@ def test_scan_image_folder(spark, tmp_path):
     rows = scan_image_folder(spark, str(tmp_path / "train")).collect()
     assert sorted(r["label"] for r in rows) == ["cats", "dogs"]
     assert all((r["height"], r["width"], r["n_channels"]) == (1, 2, 3) for r in rows)
+
+
+def test_csv_reader_keeps_quoted_fields_intact(spark, tmp_path):
+    from labelflow.sources.ingest import read_csv
+
+    # A made-up two-row export with doubled quotes and a quoted line break.
+    path = tmp_path / "export.csv"
+    path.write_text('id,text\n1,"he said ""hi"", ok"\n2,"first line\nsecond line"\n')
+    rows = {r["id"]: r["text"] for r in read_csv(spark, str(path), T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])).collect()}
+    assert rows == {1: 'he said "hi", ok', 2: "first line\nsecond line"}
+    inferred = read_csv(spark, str(path)).schema
+    assert [f.name for f in inferred.fields] == ["id", "text"]
