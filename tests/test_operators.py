@@ -396,3 +396,21 @@ def test_csv_reader_keeps_quoted_fields_intact(spark, tmp_path):
     assert rows == {1: 'he said "hi", ok', 2: "first line\nsecond line"}
     inferred = read_csv(spark, str(path)).schema
     assert [f.name for f in inferred.fields] == ["id", "text"]
+
+
+def test_library_has_no_row_at_a_time_python_udfs():
+    import pathlib
+
+    import labelflow
+
+    root = pathlib.Path(labelflow.__file__).parent
+    for path in root.rglob("*.py"):
+        src = path.read_text()
+        assert "F.udf(" not in src and "@udf" not in src and ".rdd." not in src, path
+
+
+def test_numbering_plan_has_no_single_partition_exchange(spark):
+    df = spark.range(0, 1000).select((F.col("id") * 37 % 1000).alias("k"))
+    numbered = dense_number(df, [F.col("k")], "pos", num_partitions=4)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
