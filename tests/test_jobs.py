@@ -163,3 +163,32 @@ def test_landmark_export_writes_bytes_and_keeps_existing_output(spark, small, tm
     with pytest.raises(FileExistsError):
         images.landmark_sample_export(spark, small, out_dir=out)
     images.landmark_sample_export(spark, small, out_dir=out, overwrite=True)
+
+
+def test_pet_split_with_small_samples_lays_out_files(spark, small, tmp_path):
+    out = str(tmp_path / "pets")
+    rows = images.pet_image_split(spark, small, train_k=3, val_k=2, out_dir=out).collect()
+    cats = sum(r["label"] == "cats" for r in rows)
+    for label in ("cats", "dogs"):
+        held = sum(r["label"] == label and r["split"] == "validation" for r in rows)
+        assert held == math.floor(0.2 * cats)
+        for split, k in (("training", 3), ("validation", 2)):
+            assert sum(r["label"] == label and r["split"] == split and r["in_sample"] for r in rows) == k
+    laid = {os.path.relpath(os.path.join(d, f), out) for d, _, fs in os.walk(out) for f in fs}
+    assert sum(p.startswith("sample/") for p in laid) == 2 * (3 + 2)
+    assert sum(not p.startswith("sample/") for p in laid) == len(rows)
+    with pytest.raises(ValueError):
+        images.per_class_sample(spark, small, train_k=10_000, val_k=1)
+
+
+def test_review_ingest_quarantine_and_rerun(spark, small, tmp_path):
+    out = str(tmp_path / "ingest")
+    first = reviews.review_csv_ingest(spark, small, out_dir=out)
+    valid = {r["row_id"] for r in first.collect()}
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert {r["reason"] for r in bad} <= {"bad_rating", "no_text"}
+    assert not valid & {r["row_id"] for r in bad}
+    distinct_ids = spark.read.parquet(f"{small}/book_reviews.parquet").select("row_id").distinct().count()
+    assert len(valid) + len(bad) == distinct_ids
+    again = reviews.review_csv_ingest(spark, small, out_dir=out)
+    assert again.count() == len(valid) and again.select("row_id").distinct().count() == len(valid)
