@@ -192,3 +192,14 @@ def test_review_ingest_quarantine_and_rerun(spark, small, tmp_path):
     assert len(valid) + len(bad) == distinct_ids
     again = reviews.review_csv_ingest(spark, small, out_dir=out)
     assert again.count() == len(valid) and again.select("row_id").distinct().count() == len(valid)
+
+
+def test_sequence_classifier_is_not_below_the_majority(spark, small, tmp_path):
+    result = {r["dataset"]: r for r in training.sequence_sentiment_training(spark, small, out_dir=str(tmp_path / "seq")).collect()}
+    for name, build in (("product", sequences.product_sequence_rows), ("hotel", sequences.hotel_sequence_rows)):
+        rows, _ = build(spark, small)
+        test = rows.where("split = 'test'")
+        majority = test.groupBy("label").count().agg(F.max("count") / F.sum("count")).first()[0]
+        r = result[name]
+        assert r["n_test"] == test.count()
+        assert 0 <= r["accuracy"] <= 1 and r["accuracy"] >= majority - 0.02 and r["loss"] >= 0
