@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import packing, rules, sharding
+from labelflow.llm import neardup, packing, rules, sharding
 from labelflow.session import read_table
 
 SHARDS = 40
@@ -36,3 +36,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics and whether it passes the threshold table."""
     return rules.apply_rules(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by shingles of four words."""
+    return neardup.near_duplicates(read_table(spark, data_dir, "documents"), width=4)
