@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import neardup, packing, rules, sharding
+from labelflow.llm import neardup, packing, repeats, rules, sharding
 from labelflow.session import read_table
 
 SHARDS = 40
@@ -41,3 +41,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by shingles of four words."""
     return neardup.near_duplicates(read_table(spark, data_dir, "documents"), width=4)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 100 bytes seen earlier."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
