@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folders that cut_lineage made in this process.
+_STEPS: set[str] = set()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load ``<data_dir>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -64,7 +68,24 @@ def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     than a recompute of the whole chain, and values computed once (partition
     tags, random draws) stay fixed for every later reader.
     """
-    return write_and_read(df, job_dir(df.sparkSession, name))
+    path = job_dir(df.sparkSession, name)
+    _STEPS.add(path)
+    return write_and_read(df, path)
+
+
+def release(step: DataFrame) -> None:
+    """Delete the table behind a :func:`cut_lineage` result that no later plan reads.
+
+    Only folders that this process made are deleted; other tables are left alone.
+    """
+    spark = step.sparkSession
+    for file in step.inputFiles()[:1]:
+        folder = file.rsplit("/", 1)[0]
+        made = next((p for p in _STEPS if p.rsplit("/", 1)[1] == folder.rsplit("/", 1)[1]), None)
+        if made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _STEPS.discard(made)
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
