@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import neardup, packing, repeats, rules, sharding
+from labelflow.llm import leaks, neardup, packing, quality, repeats, rules, sharding
 from labelflow.session import read_table
 
 SHARDS = 40
@@ -46,3 +46,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 100 bytes seen earlier."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from the labelled ones."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return quality.quality_scores(docs, labels)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return leaks.find_leaks(docs, items)

@@ -82,6 +82,7 @@ def text_statistics(text: Column) -> Column:
                 F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup")
             )).alias("lines"),
             let(F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, WINDOW))), _words_in_repeats).alias("n_repeat_words"),
+            F.size(F.array_distinct(w)).alias("n_distinct_words"),
             F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
         )
 
@@ -96,6 +97,7 @@ def text_statistics(text: Column) -> Column:
             (c["n_stop_words"] / n).alias("stop_word_ratio"),
             (c["lines"]["dup"] / F.greatest(c["lines"]["n"], F.lit(1))).alias("dup_line_ratio"),
             (c["n_repeat_words"] / n).alias("repeat_word_ratio"),
+            (c["n_distinct_words"] / n).alias("distinct_word_ratio"),
         )
 
     return let(let(words, counts), ratios)
