@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.llm.words import mix, powers, running_hash, slices
-from labelflow.session import cut_lineage
+from labelflow.session import cut_lineage, release
 
 LENGTH = 100
 ANCHORS = (24, 80, 100)
@@ -109,16 +109,18 @@ def repeated_windows(docs: DataFrame, length: int, anchors: tuple[int, ...], id_
             read = texts.join(asked, (texts["text_id"] == asked["text_id"]) & texts["id"].eqNullSafe(asked["first"]))
             read = read.select(texts["text_id"], "text", "ranges")
         runs = cut_lineage(_read_runs(read, anchor, length), "runs")
-        found.append(runs.where("anchor is null").select("text_id", "start", "n"))
+        found.append(cut_lineage(runs.where("anchor is null").select("text_id", "start", "n"), "again"))
         twice = runs.where("anchor is not null").groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor")
         shared = runs.join(twice, "anchor").distinct().join(first, "text_id")
         shared = cut_lineage(shared.select("text_id", "anchor", "content", "start", "n", F.coalesce("first", F.lit(2**63 - 1)).alias("first")), "shared")
+        release(runs)
         earliest = shared.groupBy("content").agg(F.min("first").alias("earliest"), F.min("anchor").alias("key"))
         open_keys = earliest.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select(F.col("key").alias("anchor"))
         settled = shared.join(earliest.select("content", "earliest"), "content")
-        found.append(settled.where("first > earliest").select("text_id", "start", "n"))
+        found.append(cut_lineage(settled.where("first > earliest").select("text_id", "start", "n"), "later"))
         ranges = settled.where("first = earliest").join(open_keys, "anchor", "left_semi").select("text_id", "start", "n")
         ranges = cut_lineage(ranges, "open")
+        release(shared)
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
