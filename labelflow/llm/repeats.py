@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.llm.words import mix, powers, running_hash, slices
+from labelflow.llm.words import mix, powers, running_hash, size_slices
 from labelflow.session import cut_lineage, release
 
 LENGTH = 100
@@ -42,52 +42,65 @@ def _window_anchors(hashes: np.ndarray, width: int) -> np.ndarray:
     return ((np.minimum(low[: len(low) - rest], low[rest:]) if rest else low) & _PLACE).astype(np.int64)
 
 
-def _runs(texts: list[bytes], ranges: list[np.ndarray], anchor: int, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text number, anchor and content hash, first
-    window and number of windows.  ``ranges`` has the windows to look at, as rows
-    (start, number)."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+def _runs(pieces: list[bytes], anchor: int, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor: piece number, anchor and content hash, first
+    window and number of windows."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
     if len(data) < length:
         return tuple(np.empty(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
     total, back = running_hash(data), powers(len(data) + 1)[1]
     hashes = mix((total[anchor:] - total[:-anchor]) * back[: len(data) + 1 - anchor])
     at = _window_anchors(hashes, length - anchor + 1)
-    offset = np.cumsum([0] + [len(t) for t in texts])
-    low = np.concatenate([r[:, 0] + o for r, o in zip(ranges, offset, strict=False)])
-    high = low + np.concatenate([r[:, 1] for r in ranges])
-    edge = np.unique(np.concatenate((np.flatnonzero(at[1:] != at[:-1]) + 1, low, high)))
+    size = np.array([len(p) for p in pieces])
+    low = np.cumsum(size) - size
+    high = np.maximum(low, low + size - length + 1)
+    edge = np.zeros(len(at) + 1, bool)
+    edge[1:-1] = at[1:] != at[:-1]
+    edge[low[low < len(at)]] = edge[high[high <= len(at)]] = edge[-1] = True
+    edge = np.flatnonzero(edge)
     start, end = edge[:-1], edge[1:]
-    of = np.searchsorted(low, start, "right") - 1
-    held = (of >= 0) & (start < high[of])
-    start, n = start[held], (end - start)[held]
+    piece = np.searchsorted(low, start, "right") - 1
+    held = start < high[piece]
+    start, n, piece = start[held], (end - start)[held], piece[held]
     where = at[start]
-    content = (total[start + n + length - 1] - total[start]) * back[start]
-    content = mix(mix(content) + (where - start).astype(np.uint64) * np.uint64(4096) + n.astype(np.uint64))
-    text = np.searchsorted(offset, start, "right") - 1
-    return text, hashes[where], content, start - offset[text], n
+    content = mix((total[start + n + length - 1] - total[start]) * back[start])
+    content = mix(content + (where - start).astype(np.uint64) * np.uint64(4096) + n.astype(np.uint64))
+    return piece, hashes[where], content, start - low[piece], n
+
+
+def _asked_ranges(asked: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first and end of the windows asked for, with neighbouring ranges joined."""
+    row = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
+    low, n = (asked.flatten().field(k).to_numpy() for k in (0, 1))
+    order = np.lexsort((low, row))
+    row, low, high = row[order], low[order], (low + n)[order]
+    first = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (low[1:] != high[:-1]))))
+    return row[first], low[first], high[np.append(first[1:], len(row)) - 1]
 
 
 def _read_runs(texts: DataFrame, anchor: int, length: int) -> DataFrame:
-    """Runs of every text.  Where a text has the same run twice, the later one is
-    marked as a repeat by a null anchor."""
+    """Runs of every text, or of the ranges asked for.  Where a text has the same run
+    twice, the later one is marked as a repeat by a null anchor."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, column = batch.column(0).to_numpy(), batch.column(1).cast(pa.large_binary()).to_pylist()
-            asked = batch.column(2).to_pylist() if batch.num_columns > 2 else None
-            for a, b in slices(column):
-                part = [t or b"" for t in column[a:b]]
-                if asked:
-                    ranges = [np.array(sorted((r["start"], r["n"]) for r in x), np.int64).reshape(-1, 2) for x in asked[a:b]]
-                else:
-                    ranges = [np.array([(0, len(t) - length + 1)] if len(t) >= length else [], np.int64).reshape(-1, 2) for t in part]
-                text, key, content, start, n = _runs(part, ranges, anchor, length)
+            if not batch.num_rows:
+                continue
+            ids, pieces = batch.column(0).to_numpy(), batch.column(1).cast(pa.large_binary()).to_pylist()
+            row, low = np.arange(len(pieces)), np.zeros(len(pieces), np.int64)
+            if batch.num_columns > 2:
+                row, low, high = _asked_ranges(batch.column(2))
+                pieces = [pieces[r][a : b + length - 1] for r, a, b in zip(row.tolist(), low.tolist(), high.tolist(), strict=True)]
+            size = np.bincount(row, [len(x or b"") for x in pieces], batch.num_rows)
+            for first, last in size_slices(size.tolist()):  # a text's pieces stay together
+                a, b = np.searchsorted(row, (first, last))
+                piece, key, content, start, n = _runs([x or b"" for x in pieces[a:b]], anchor, length)
+                text, start = row[a:b][piece], start + low[a:b][piece]
                 order = np.lexsort((start, content, text))
-                same = (text[order][1:] == text[order][:-1]) & (content[order][1:] == content[order][:-1])
                 again = np.zeros(len(text), bool)
-                again[order[1:][same]] = True
+                again[order[1:]] = (text[order][1:] == text[order][:-1]) & (content[order][1:] == content[order][:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[a:b][text]), pa.array(key.view(np.int64), mask=again), *map(pa.array, (content.view(np.int64), start, n))],
+                    [pa.array(ids[text]), pa.array(key.view(np.int64), mask=again), *map(pa.array, (content.view(np.int64), start, n))],
                     ["text_id", "anchor", "content", "start", "n"],
                 )
 
@@ -151,19 +164,17 @@ def remove_repeats(
             out = []
             for text, is_copy, spans in zip(*(batch.column(c) for c in ("text", "copy", "spans")), strict=True):
                 data = (text.as_py() or "").encode()
-                stay, removed, pieces, at, runs = [], 0, 0, 0, sorted((s["start"], s["start"] + s["n"] + length - 1) for s in spans.as_py() or [])
+                low, high = np.empty(0, np.int64), np.empty(0, np.int64)
                 if is_copy.as_py() and len(data) >= length:
-                    runs = [(0, len(data))]
-                for a, b in runs:
-                    if a > at or not pieces:
-                        stay.append(data[at:a])
-                        pieces += 1
-                        at = a
-                    removed += max(0, b - at)
-                    at = max(at, b)
-                stay.append(data[at:])
-                kept = b"".join(stay)
-                out.append((len(data), removed, pieces, hashlib.sha256(kept).hexdigest(), kept))
+                    low, high = np.array([0]), np.array([len(data)])
+                elif spans.is_valid:
+                    start, n = (spans.values.field(k).to_numpy() for k in (0, 1))
+                    order = np.argsort(start)
+                    low, high = start[order], np.maximum.accumulate((start + n + length - 1)[order])
+                    first = np.flatnonzero(np.concatenate(([True], low[1:] > high[:-1])))
+                    low, high = low[first], high[np.append(first[1:], len(low)) - 1]
+                kept = b"".join(data[a:b] for a, b in zip([0, *high.tolist()], [*low.tolist(), len(data)], strict=True))
+                out.append((len(data), len(data) - len(kept), len(low), hashlib.sha256(kept).hexdigest(), kept))
             columns = list(zip(*out, strict=True)) or [[]] * 5
             types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays(
