@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import leaks, neardup, packing, quality, repeats, rules, sharding
+from labelflow.llm import language, leaks, lines, neardup, packing, quality, repeats, rules, sharding, wrappers
 from labelflow.session import read_table
 
 SHARDS = 40
@@ -58,3 +58,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return leaks.find_leaks(docs, items)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's language, with a text model learnt from the labelled documents."""
+    model = language.trigram_model(read_table(spark, data_dir, "documents"))
+    return language.page_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article text."""
+    return wrappers.main_text(read_table(spark, data_dir, "pages"))
+
+
+def fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document repeat earlier ones, and what remains."""
+    kept = lines.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    text = F.coalesce("text", F.lit(""))
+    return kept.select(
+        "doc_id", "n_removed_lines", F.length(text).cast("long").alias("n_kept_chars"), F.crc32(text.cast("binary")).alias("kept_crc32")
+    )

@@ -51,15 +51,18 @@ def running_hash(data: np.ndarray) -> np.ndarray:
 
 def slices(texts: Sequence[bytes | None], most: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``most`` bytes; a longer text is a range of its own."""
-    start = size = 0
-    for i, t in enumerate(texts):
-        n = len(t or b"") + 1
-        if size and size + n > most:
+    return size_slices([len(t or b"") for t in texts], most)
+
+
+def size_slices(sizes: Sequence[int], most: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
+    start = total = 0
+    for i, n in enumerate(sizes):
+        if total and total + n > most:
             yield start, i
-            start, size = i, 0
-        size += n
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = i, 0
+        total += n + 1
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
 def word_hashes(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
