@@ -36,12 +36,22 @@ def _simhash(words: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndar
     return np.packbits(2 * ones > count[:, None], axis=1).view(np.uint64).ravel()
 
 
-def line_keys(lines: list[bytes], least_words: int = LEAST_WORDS) -> tuple[np.ndarray, ...]:
-    """Numbers of the lines with enough words, with their hash, SimHash and block keys."""
+def _word_codes(words: np.ndarray, start: np.ndarray) -> pa.StringArray:
+    """Each line as a string with one character for each word, so that Spark's edit
+    distance counts words.  Two words share a character once in 1,920 times."""
+    code = (words % np.uint64(1920)).astype(np.uint16) + 0x80
+    data = np.stack((0xC0 | code >> 6, 0x80 | code & 0x3F), 1).astype(np.uint8)  # UTF-8 of two bytes
+    offsets = np.append(2 * start, 2 * len(words)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
+
+
+def line_keys(lines: list[bytes], least_words: int = LEAST_WORDS) -> tuple:
+    """Numbers of the lines with enough words, with their hash, SimHash, block keys and
+    word codes."""
     words, at = word_hashes([x.translate(_PUNCTUATION) for x in lines])
     held = np.flatnonzero(np.diff(at) >= least_words)
     if not len(held):
-        return held, *(np.empty(0, np.uint64),) * 2, np.empty((0, BLOCKS), np.uint64)
+        return held, *(np.empty(0, np.uint64),) * 2, np.empty((0, BLOCKS), np.uint64), pa.array([], pa.string())
     count = np.diff(at)[held]
     start = np.cumsum(count) - count
     place = np.arange(count.sum()) - np.repeat(start, count)
@@ -56,7 +66,7 @@ def line_keys(lines: list[bytes], least_words: int = LEAST_WORDS) -> tuple[np.nd
         block = (sim >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
         least = np.minimum.reduceat(pairs * (mix(np.array([i + 1], np.uint64)) | np.uint64(1)), start)
         keys.append(mix(least + mix(block * np.uint64(BLOCKS) + np.uint64(i))))
-    return held, line, sim, np.stack(keys, 1)
+    return held, line, sim, np.stack(keys, 1), _word_codes(words, start)
 
 
 def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -66,32 +76,24 @@ def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for a, b in slices(texts):
                 lines = [(t or b"").split(b"\n") for t in texts[a:b]]
                 first = np.cumsum([0] + [len(x) for x in lines])
-                held, line, sim, keys = line_keys([x for part in lines for x in part])
+                held, line, sim, keys, codes = line_keys([x for part in lines for x in part])
                 row = np.searchsorted(first, held, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row + a)), pa.array((held - first[row]).astype(np.int32)),
-                     *[pa.array(x.view(np.int64)) for x in (line, sim, *np.ascontiguousarray(keys.T))]],
-                    ["id", "at", "line", "sim", *_KEYS],
+                     *[pa.array(x.view(np.int64)) for x in (line, sim, *np.ascontiguousarray(keys.T))], codes],
+                    ["id", "at", "line", "sim", *_KEYS, "codes"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(read, f"id {kind}, at int, line long, sim long, {', '.join(f'{k} long' for k in _KEYS)}")
+    return docs.select(id_col, text_col).mapInArrow(read, f"id {kind}, at int, line long, sim long, {', '.join(f'{k} long' for k in _KEYS)}, codes string")
 
 
-def _confirmed(pairs: DataFrame, first: DataFrame, docs: DataFrame, similarity: float, id_col: str, text_col: str) -> DataFrame:
+def _confirmed(pairs: DataFrame, codes: DataFrame, similarity: float) -> DataFrame:
     """Pairs of lines whose edit distance is at most ``1 - similarity`` of the longer."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    asked = first.join(wanted, "line", "left_semi").select("line", "first.id", "first.at")
-    asked = asked.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("line", "at")).alias("asked"))
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(asked, F.col("id").eqNullSafe(F.col("_id")))
-    found = found.withColumn("lines", F.split("text", "\n")).select(F.explode("asked").alias("x"), "lines")
-    texts = found.select("x.line", F.lower(F.get("lines", F.col("x.at"))).alias("text")).dropDuplicates(["line"])
-    texts = cut_lineage(texts, "lines")
-    side = lambda x: texts.select(F.col("line").alias(x), F.col("text").alias(f"t_{x}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    longer, shorter = F.greatest(F.length("t_a"), F.length("t_b")), F.least(F.length("t_a"), F.length("t_b"))
-    most = F.floor(longer * (1 - similarity)).cast("int")
-    return both.where(longer - shorter <= most).where(F.levenshtein("t_a", "t_b") <= most).select("a", "b")
+    side = lambda x: codes.select(F.col("line").alias(x), F.col("codes").alias(f"c_{x}"))
+    longer, shorter = F.greatest(F.length("c_a"), F.length("c_b")), F.least(F.length("c_a"), F.length("c_b"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("most", F.floor(longer * (1 - similarity)).cast("int"))
+    return both.where(longer - shorter <= F.col("most")).where("levenshtein(c_a, c_b, most) >= 0").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -99,18 +101,19 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     the first of each group of equal or similar lines."""
     seen = cut_lineage(_occurrences(docs, id_col, text_col), "occurrences")
     first = cut_lineage(seen.groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")), "first")
-    distinct = seen.select("line", "sim", *_KEYS).distinct()
-    keyed = cut_lineage(distinct.select("line", "sim", F.explode(F.array(*_KEYS)).alias("key")), "keys")
+    distinct = cut_lineage(seen.select("line", "sim", *_KEYS).distinct(), "distinct")
+    keyed = distinct.select("line", F.explode(F.array(*_KEYS)).alias("key"))
     order = F.col("line").bitwiseXOR(F.col("key"))
     ends = keyed.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low < high")
     shared = cut_lineage(keyed.join(ends, "key"), "shared")
-    release(keyed)
+    wanted = shared.select("line").distinct()
+    codes = cut_lineage(seen.select("line", "codes").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "codes")
     end = F.explode(F.array(*[F.col(c).bitwiseXOR(F.col("key")) for c in ("low", "high")])).alias("end")
     pairs = shared.select("line", end).where("line != end").select(F.least("line", "end").alias("a"), F.greatest("line", "end").alias("b"))
     pairs = cut_lineage(pairs.distinct(), "pairs")
-    groups = connected_components(cut_lineage(_confirmed(pairs, first, docs, similarity, id_col, text_col), "links"))
+    groups = connected_components(cut_lineage(_confirmed(pairs, codes, similarity), "links"))
 
-    placed = shared.select("key", "line", "sim").join(groups.withColumnRenamed("item", "line"), "line", "left")
+    placed = shared.join(distinct.select("line", "sim"), "line").join(groups.withColumnRenamed("item", "line"), "line", "left")
     placed = placed.select("key", "line", "sim", F.coalesce("component", "line").alias("group"))
     apart = placed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("key")
     placed = cut_lineage(placed.join(apart, "key", "left_semi"), "apart")
@@ -119,7 +122,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         & (F.bit_count(F.col("sim").bitwiseXOR(F.col("sim_2"))) <= FAR_BITS)
     ).select(F.col("line").alias("a"), F.col("line_2").alias("b")).distinct()
     rest = cut_lineage(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
-    more = _confirmed(rest, first, docs, similarity, id_col, text_col)
+    more = _confirmed(rest, codes, similarity)
     groups = connected_components(groups.toDF("a", "b").union(cut_lineage(more, "links")))
 
     grouped = first.join(groups.withColumnRenamed("item", "line"), "line", "left").where("n > 1 or component is not null")
@@ -127,7 +130,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"))
     kept = grouped.join(kept, "group").select("line", "kept")
     here = F.struct("id", "at")
-    return seen.select("id", "at", "line").join(kept, "line").where(~here.eqNullSafe(F.col("kept"))).select("id", "at")
+    gone = seen.select("id", "at", "line").join(kept, "line").where(~here.eqNullSafe(F.col("kept"))).select("id", "at")
+    gone = cut_lineage(gone, "gone")
+    for step in (seen, distinct, shared, codes, placed):
+        release(step)
+    return gone
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
