@@ -120,21 +120,30 @@ def packing_plan(counts: np.ndarray) -> list[tuple[int, list[tuple[int, int]]]]:
     """
     most = len(counts) - 1
     left = np.array(counts, np.int64)
-    plan = [(int(left[most]), [(most, 1)])] if left[most] else []
+    full = [(int(left[most]), [(most, 1)])] if left[most] else []
     left[most] = 0
     patterns = _exact_patterns(left)
-    if len(patterns):
-        repeats = _fit_repeats(patterns, left)
-        for k in np.argsort(-repeats, kind="stable"):
-            use: dict[int, int] = {}
-            for n in patterns[k].tolist():
-                if n:
-                    use[n] = use.get(n, 0) + 1
-            r = min(int(np.ceil(repeats[k])), *(int(left[n]) // m for n, m in use.items()))
-            if r > 0:
-                plan.append((r, list(use.items())))
-                for n, m in use.items():
-                    left[n] -= r * m
+    repeats = _fit_repeats(patterns, left) if len(patterns) else np.empty(0)
+    order = np.argsort(-repeats, kind="stable")
+    # Rounding up fills more sequences exactly; rounding down leaves more choice for the
+    # rest.  Which is better depends on the histogram.
+    plans = [_rounded_plan(patterns[order], way(repeats[order]), left.copy()) for way in (np.ceil, np.floor)]
+    return full + min(plans, key=lambda plan: sum(r for r, _ in plan))
+
+
+def _rounded_plan(patterns: np.ndarray, repeats: np.ndarray, left: np.ndarray) -> list[tuple[int, list[tuple[int, int]]]]:
+    """Take patterns, the most frequent first, up to their repeats while pieces last, then pack the rest."""
+    most, plan = len(left) - 1, []
+    for k in range(np.count_nonzero(repeats)):
+        use: dict[int, int] = {}
+        for n in patterns[k].tolist():
+            if n:
+                use[n] = use.get(n, 0) + 1
+        r = min(int(repeats[k]), *(int(left[n]) // m for n, m in use.items()))
+        if r > 0:
+            plan.append((r, list(use.items())))
+            for n, m in use.items():
+                left[n] -= r * m
     # Best fit: the longest pieces first, each into the fullest sequence with room.
     spaces: list[list[tuple[int, list[tuple[int, int]]]]] = [[] for _ in range(most + 1)]
     for n in range(most, 0, -1):
