@@ -26,10 +26,6 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _char_class(chars: str) -> str:
-    return "[" + "".join("\\" + ch if not ch.isalnum() else ch for ch in chars) + "]"
-
-
 def clean_review_text(c) -> Column:
     """Bag-of-words cleaning: lower-case; drop a leading ``rt ``; drop each
     ``http://`` / ``https://`` with the non-white-space run after it; drop every
@@ -58,9 +54,8 @@ def filter_words(c, stop_words: Sequence[str] = ENGLISH_STOP_WORDS_179) -> Colum
     """Lower-case, split on single spaces, strip ASCII punctuation from both ends
     of each word, then drop words with a digit, stop words and empty words.
     Order and repeats are kept; a null text gives null."""
-    punct = _char_class(ASCII_PUNCTUATION)
     words = F.split(F.lower(_c(c)), " ", -1)
-    stripped = F.transform(words, lambda w: F.regexp_replace(w, f"^{punct}+|{punct}+$", ""))
+    stripped = F.transform(words, lambda w: F.btrim(w, F.lit(ASCII_PUNCTUATION)))
     stops = list(stop_words)
     return F.filter(
         stripped,
@@ -86,16 +81,3 @@ def pad_left(c, length: int, value: int = 0) -> Column:
     a = _c(c)
     pad = F.array_repeat(F.lit(value), F.greatest(F.lit(length) - F.size(a), F.lit(0)))
     return F.concat(pad, F.slice(a, 1, length))
-
-
-def whitespace_tokens(c) -> Column:
-    """Lower-case and split at every single white-space character, keeping
-    leading and inner empty tokens and dropping trailing ones (the rule of
-    Spark ML's ``Tokenizer``), as a plain SQL expression for streaming plans."""
-    low = F.lower(_c(c))
-    trimmed = F.regexp_replace(low, f"[{_WS}]+$", "")
-    return (
-        F.when(low == F.lit(""), F.array(F.lit("")))
-        .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, f"[{_WS}]", -1))
-    )

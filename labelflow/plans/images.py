@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from labelflow.functions.keys import uniform_draw_sql
 from labelflow.functions.paths import PETS_ROOT, image_tree
 from labelflow.operators import images as img
-from labelflow.operators.inference import embed_pixels
 from labelflow.operators.labels import base_name, name_label
 from labelflow.operators.splits import quota_parts, sample_per_group
 from labelflow.plans.landmarks import landmark_sample_subset
@@ -265,25 +264,3 @@ def augment_flip_rotate(spark: SparkSession, data_dir: str, copies: int = 2, see
         _pet_training_images(spark, data_dir), copies, seed,
         rotation=72.0, shift=0.0, shear=0.0, zoom=(1.0, 1.0), flip=True, fill="reflect",
     )
-
-
-def example_network() -> str:
-    """A small example network bundled with ONNX Runtime (element-wise sigmoid
-    over a 3 x 4 x 5 input), standing in for a caller's frozen model."""
-    from onnxruntime.datasets import get_example
-
-    return get_example("sigmoid.onnx")
-
-
-def image_embedding_extract(
-    spark: SparkSession,
-    data_dir: str,
-    model_path: str | None = None,
-    height: int = 4,
-    width: int = 5,
-    mode: str = "unit",
-) -> DataFrame:
-    """Run a caller-supplied frozen network over every valid decoded image
-    (resized and scaled to its input) and keep the pooled feature vector."""
-    pixels = img.preprocess_images(image_decode_scan(spark, data_dir), height, mode, "pixels", width)
-    return embed_pixels(pixels, model_path or example_network(), height, width)

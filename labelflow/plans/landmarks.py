@@ -20,7 +20,7 @@ from labelflow.sources.ingest import validate_and_store
 
 LABELS = "landmark_labels"
 SPLIT_SEED = 1
-VALID_ID = "^[0-9a-f]{16}$"
+VALID_ID = r"\A[0-9a-f]{16}\z"
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,11 +33,13 @@ IMAGE_FILE_SCHEMA = T.StructType(
 
 def read_arrivals(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Parquet files landing in folder ``source`` as a stream (explicit schema).
-    ``source`` may name a folder, or ``folder/pattern`` to take only the files
-    matching a glob inside it."""
+    ``source`` may name a folder (also a table stored as one), a single file, or
+    ``folder/pattern`` to take only the files matching a glob inside it."""
     reader = spark.readStream.schema(schema)
     folder, _, pattern = source.rstrip("/").rpartition("/")
-    if any(ch in pattern for ch in "*?[") or pattern.endswith(".parquet"):
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    is_glob = any(ch in pattern for ch in "*?[")
+    if is_glob or path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
         reader = reader.option("pathGlobFilter", pattern)
         source = folder
     if max_files:

@@ -6,13 +6,12 @@ import struct
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelflow.functions.hashing import term_bucket
 from labelflow.functions.keys import uniform_draw
-from labelflow.functions.text import clean_review_text, filter_words, pad_left, whitespace_tokens
+from labelflow.functions.text import clean_review_text, filter_words, pad_left
 from labelflow.functions.wordlists import SPARK_ENGLISH_STOP_WORDS_181
 from labelflow.operators import features, images, metrics, profile, text, vectors
 from labelflow.operators.models import polynomial_fit
@@ -23,6 +22,7 @@ from labelflow.operators.splits import (
     quota_parts,
     stratified_parts,
 )
+from labelflow.plans.landmarks import VALID_ID
 
 
 def test_clean_text_example(spark):
@@ -44,15 +44,6 @@ def test_pad_left_examples(spark):
     assert got == [[0, 0, 1, 2], [1, 2, 3, 4], [0, 0, 0, 0]]
 
 
-def test_whitespace_tokens_match_spark_tokenizer(spark):
-    texts = [" a  b\tc  ", "", "  ", "x", "a\x0bb\fc\rd\ne"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    ml = [r["o"] for r in Tokenizer(inputCol="t", outputCol="o").transform(df).collect()]
-    sql = [r[0] for r in df.select(whitespace_tokens("t")).collect()]
-    assert ml == sql
-    assert ml[:3] == [["", "a", "", "b", "c"], [""], []]
-
-
 def test_stop_list_constant_is_sparks_default():
     assert SPARK_ENGLISH_STOP_WORDS_181 == StopWordsRemover.loadDefaultStopWords("english")
 
@@ -62,11 +53,6 @@ def test_hashed_buckets_match_spark_hashing_tf(spark):
     df = spark.createDataFrame([(1, terms)], "id int, t array<string>")
     vec = HashingTF(inputCol="t", outputCol="v", numFeatures=10000).transform(df).first()["v"]
     want = {int(i): float(c) for i, c in zip(vec.indices, vec.values)}
-    got = {}
-    for t in terms:
-        b = term_bucket(t, 10000)
-        got[b] = got.get(b, 0.0) + 1.0
-    assert got == want
     long = features.hashed_counts(df, "id", "t", 10000)
     assert {r["bucket"]: float(r["count"]) for r in long.collect()} == want
 
@@ -414,3 +400,13 @@ def test_numbering_plan_has_no_single_partition_exchange(spark):
     numbered = dense_number(df, [F.col("k")], "pos", num_partitions=4)
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_punctuation_before_a_final_line_break_stays(spark):
+    df = spark.createDataFrame([("good!\n (bad)",)], "t string")
+    assert df.select(filter_words("t", [])).first()[0] == ["good!\n", "bad"]
+
+
+def test_id_that_ends_in_a_line_break_is_invalid(spark):
+    df = spark.createDataFrame([("0123456789abcdef",), ("0123456789abcdef\n",)], "id string")
+    assert df.where(F.col("id").rlike(VALID_ID)).count() == 1

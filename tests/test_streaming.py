@@ -77,3 +77,11 @@ def test_prepared_arrivals_match_batch_preparation(spark):
     b = {r["row_id"]: (r["reviewText"], r["label"]) for r in prepare(rows).collect()}
     assert a == b == {1: ("great  book", 1)}
     assert rows.where(F.col("reviewerID").isNull()).count() == 1
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="src-"), "landmark_labels.parquet")
+    rows = [("a" * 16, 1), ("b" * 16, 1), ("c" * 16, 2)]
+    spark.createDataFrame(rows, LANDMARK_LABEL_SCHEMA).repartition(3).write.parquet(table)
+    got = jobs.class_count_stream(spark, table, tempfile.mkdtemp(prefix="out-")).collect()
+    assert {r["landmark_id"]: r["n"] for r in got} == {1: 2, 2: 1}
