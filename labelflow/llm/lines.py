@@ -24,7 +24,7 @@ from labelflow.session import cut_lineage, release
 LEAST_WORDS = 5
 BLOCKS = 6
 SIMILARITY = 0.8
-FAR_BITS = 16
+MOST_BITS = 10
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 _KEYS = [f"k{i}" for i in range(BLOCKS)]
 
@@ -119,7 +119,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     placed = cut_lineage(placed.join(apart, "key", "left_semi"), "apart")
     rest = placed.join(placed.toDF("key", "line_2", "sim_2", "group_2"), "key").where(
         (F.col("line") < F.col("line_2")) & (F.col("group") != F.col("group_2"))
-        & (F.bit_count(F.col("sim").bitwiseXOR(F.col("sim_2"))) <= FAR_BITS)
+        & (F.bit_count(F.col("sim").bitwiseXOR(F.col("sim_2"))) <= MOST_BITS)
     ).select(F.col("line").alias("a"), F.col("line_2").alias("b")).distinct()
     rest = cut_lineage(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
     more = _confirmed(rest, codes, similarity)
