@@ -26,14 +26,25 @@ BLOCKS = 6
 SIMILARITY = 0.8
 MOST_BITS = 10
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
+# The bits of each byte value, most significant first, as eight one-byte counters.
+_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 _KEYS = [f"k{i}" for i in range(BLOCKS)]
 
 
 def _simhash(words: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of each line's words."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, start, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > count[:, None], axis=1).view(np.uint64).ravel()
+    """64-bit SimHash of each line's words.
+
+    Eight one-byte counters share an integer, so bits are first counted over runs of at
+    most 255 words of a line."""
+    runs = -(-count // 255)
+    first = np.cumsum(runs) - runs
+    run_start = np.repeat(start, runs) + 255 * (np.arange(runs.sum()) - np.repeat(first, runs))
+    octets = words.view(np.uint8).reshape(-1, 8)
+    ones = np.stack([np.add.reduceat(_COUNTERS[octets[:, i]], run_start) for i in range(8)], 1)
+    ones = ones.view(np.uint8).reshape(-1, 64)
+    if len(ones) > len(start):
+        ones = np.add.reduceat(ones, first, axis=0, dtype=np.int32)
+    return np.packbits(2 * ones.astype(np.int32) > count[:, None], axis=1).view(np.uint64).ravel()
 
 
 def _word_codes(words: np.ndarray, start: np.ndarray) -> pa.StringArray:
