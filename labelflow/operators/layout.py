@@ -19,10 +19,6 @@ from labelflow.operators import vectors
 from labelflow.operators.numbering import dense_number
 from labelflow.session import job_dir, write_and_read
 
-# Position tables up to this many points are broadcast to the joins of a round
-# (about 40 bytes a point); larger ones are joined by shuffles.
-BROADCAST_POINTS = 1_000_000
-
 
 def neighbour_layout(
     df: DataFrame,
@@ -60,15 +56,11 @@ def neighbour_layout(
     n = pos.count()
     if n < 2:
         return pos.select(F.col("a").alias(key), "x", "y")
-    small = n <= BROADCAST_POINTS
-
-    def side(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if small else frame
 
     for r in range(rounds):
         step = rate * (1.0 - r / rounds)
-        here = side(pos.select("a", F.col("x").alias("xa"), F.col("y").alias("ya")))
-        there = side(pos.select(F.col("a").alias("b"), F.col("x").alias("xb"), F.col("y").alias("yb")))
+        here = pos.select("a", F.col("x").alias("xa"), F.col("y").alias("ya"))
+        there = pos.select(F.col("a").alias("b"), F.col("x").alias("xb"), F.col("y").alias("yb"))
         pull = edges.join(here, "a").join(there, "b")
         d2 = (F.col("xa") - F.col("xb")) ** 2 + (F.col("ya") - F.col("yb")) ** 2
         g_pull = F.lit(-2.0) / (F.lit(1.0) + d2)
@@ -77,7 +69,7 @@ def neighbour_layout(
         draws = draws.withColumn(
             "idx", (F.pmod(F.xxhash64(F.lit(seed), F.lit(r), "a", "j"), F.lit(n)) + 1).cast("long")
         )
-        far = draws.join(side(pos.select("idx", F.col("x").alias("xn"), F.col("y").alias("yn"))), "idx")
+        far = draws.join(pos.select("idx", F.col("x").alias("xn"), F.col("y").alias("yn")), "idx")
         d2n = (F.col("x") - F.col("xn")) ** 2 + (F.col("y") - F.col("yn")) ** 2
         g_push = F.lit(2.0) / ((F.lit(0.1) + d2n) * (F.lit(1.0) + d2n))
         repel = far.select("a", (g_push * (F.col("x") - F.col("xn"))).alias("gx"), (g_push * (F.col("y") - F.col("yn"))).alias("gy"))

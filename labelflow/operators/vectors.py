@@ -9,16 +9,23 @@ the row count.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Probe sets are collected to the driver and shipped inside the plan, so their
-# size is checked against this bound.
-MAX_PROBES = 1024
+from labelflow.operators.numbering import dense_number
+
+# Probe vectors are shipped inside the plan, so one pass over the rows takes this many.
+PROBE_BLOCK = 1024
+
+# Rows that are read to choose the cuts of the neighbour search.
+CUT_SAMPLE = 1024
 
 
 def _stack(series: pd.Series) -> tuple[np.ndarray | None, np.ndarray]:
@@ -34,8 +41,9 @@ def probe_scores(df: DataFrame, key: str, vec: str, probes: list[tuple[str, list
     product, or the cosine (0 when either vector is all zero).  Vectors of a
     different width from the probe give null.  Each Arrow batch is one matrix
     product per probe width."""
-    if len(probes) > MAX_PROBES:
-        raise ValueError(f"{len(probes)} probes exceed the bound of {MAX_PROBES}")
+    if len(probes) > PROBE_BLOCK:
+        blocks = [probes[i : i + PROBE_BLOCK] for i in range(0, len(probes), PROBE_BLOCK)]
+        return reduce(DataFrame.union, [probe_scores(df, key, vec, b, cosine) for b in blocks])
     names = [p for p, _ in probes]
     by_width: dict[int, list[int]] = {}
     for i, (_, v) in enumerate(probes):
@@ -139,60 +147,70 @@ def project(df: DataFrame, key: str, vec: str, mean: np.ndarray, axes: np.ndarra
     return df.select(key, proj(vec).alias(out))
 
 
-def signature_neighbours(
-    df: DataFrame,
-    key: str,
-    vec: str,
-    k: int = 5,
-    tables: int = 4,
-    bits: int = 16,
-    window: int = 8,
-    seed: int = 7,
-) -> DataFrame:
-    """Approximate top-``k`` cosine neighbours of every non-zero vector without
-    comparing all pairs.
-
-    Each of ``tables`` random-hyperplane signatures (``bits`` sign bits) orders
-    the vectors; within that order every vector meets its ``window`` successors
-    (and so its ``window`` predecessors), found by an equi-join on position.
-    Candidates per vector are at most ``2 * window * tables`` however many
-    vectors share a signature, so no group of pairs ever grows with the data.
-    Candidates are scored by exact cosine and the best ``k`` kept, as
-    ``(key, neighbour, cosine, rank)``."""
-    from labelflow.operators.numbering import dense_number
-
-    first = df.select(F.size(vec).alias("_w")).where(F.col("_w") > 0).first()
-    if first is None:
-        return df.sparkSession.createDataFrame([], f"{key} string, neighbour string, cosine double, rank int")
-    width = int(first[0])
-    planes = np.random.default_rng(seed).normal(size=(tables, bits, width))
-    weights = (1 << np.arange(bits)).astype(np.int64)
+def _unit(vectors: pd.Series) -> np.ndarray:
+    m = np.stack(vectors.values).astype(np.float64)
+    return m / np.linalg.norm(m, axis=1, keepdims=True)
+
+
+def _cuts(sample: np.ndarray, width: int, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` directions between sampled vectors, each with the sample's median along it,
+    so that a cut halves the data and rarely parts near vectors.  Without a sample of
+    this width the directions are random."""
+    rng = np.random.default_rng([seed, width])
+    if len(sample) < 2:
+        return rng.normal(size=(n, width)), np.zeros(n)
+    a = rng.integers(len(sample), size=n)
+    b = (a + rng.integers(1, len(sample), size=n)) % len(sample)
+    planes = sample[a] - sample[b]
+    return planes, np.median(sample @ planes.T, axis=0)
+
+
+def signature_neighbours(df: DataFrame, key: str, vec: str, k: int = 5, block: int = 512, seed: int = 7) -> DataFrame:
+    """Approximate top-``k`` cosine neighbours of every vector, as ``(key, neighbour,
+    cosine, rank)``, without comparing all pairs.
+
+    In each of several tables, cuts through the data give every vector a signature.
+    Vectors in signature order are split into blocks of ``block``, and each is compared
+    with its whole block.  A block has a fixed size however many vectors are alike, and
+    a vector moves once per table.  Every doubling of the rows adds a cut, which parts
+    some neighbours, and a table, which finds them again, so recall holds as data grow.
+    The cuts come from a sample of ``CUT_SAMPLE`` rows; all rows are searched.
+
+    Vectors are compared with those of their own width.  Zero vectors and those with a
+    null or non-finite value have no cosine and give no rows; repeated keys count once."""
+    real = F.forall(vec, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(vec, lambda x: x != 0)
+    usable = df.where(real).select(key, vec).dropDuplicates([key])
+    levels = math.ceil(math.log2(max(df.count() / block, 1)))
+    tables, bits = 4 + levels, levels + 8
+    sampled = df.where(real).orderBy(F.xxhash64(key, F.lit(seed)), key).limit(CUT_SAMPLE).toPandas()[vec]
+    sample = {w: _unit(part) for w, part in sampled.groupby(sampled.map(len))}
+    weights = 1 << np.arange(bits, dtype=np.int64)[::-1]
 
     @F.pandas_udf("array<long>")
     def signatures(vs: pd.Series) -> pd.Series:
-        m = np.stack(vs.values).astype(np.float64)
-        signs = np.einsum("nd,tbd->ntb", m, planes) > 0
-        return pd.Series(list((signs * weights).sum(axis=2)))
-
-    usable = df.where((F.size(vec) == width) & F.exists(vec, lambda x: x != 0)).select(key, vec)
-    coded = usable.select(key, F.posexplode(signatures(vec)).alias("t", "code"))
-    placed = dense_number(coded, [F.col("t"), F.col("code"), F.col(key)], "pos").select("t", "pos", key)
-    ahead = placed.select("t", "pos", F.col(key).alias("_a"), F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_d"))
-    ahead = ahead.select("t", (F.col("pos") + F.col("_d")).alias("pos"), "_a")
-    pairs = ahead.join(placed.withColumnRenamed(key, "_b"), ["t", "pos"]).select("_a", "_b")
-    pairs = pairs.unionByName(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))).distinct()
-
-    @F.pandas_udf("double")
-    def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-        x = np.stack(a.values).astype(np.float64)
-        y = np.stack(b.values).astype(np.float64)
-        return pd.Series((x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)))
-
-    left = usable.select(F.col(key).alias("_a"), F.col(vec).alias("_va"))
-    right = usable.select(F.col(key).alias("_b"), F.col(vec).alias("_vb"))
-    scored = pairs.join(left, "_a").join(right, "_b").select("_a", "_b", cosine("_va", "_vb").alias("cosine"))
-    from pyspark.sql import Window
-
-    best = Window.partitionBy("_a").orderBy(F.col("cosine").desc(), F.col("_b"))
-    ranked = scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
-    return ranked.select(F.col("_a").alias(key), F.col("_b").alias("neighbour"), "cosine", "rank")
+        out = np.zeros((len(vs), tables), np.int64)
+        widths = vs.map(len).to_numpy()
+        for w in np.unique(widths):
+            planes, middle = _cuts(sample.get(w, np.empty((0, w))), int(w), tables * bits, seed)
+            over = _unit(vs[widths == w]) @ planes.T > middle
+            out[widths == w] = over.reshape(-1, tables, bits) @ weights
+        return pd.Series(list(out))
+
+    coded = usable.select(key, F.size(vec).alias("_w"), F.posexplode(signatures(vec)).alias("_t", "_code"))
+    placed = dense_number(coded, ["_t", "_w", "_code", key], "_pos")
+    placed = placed.select(key, "_t", "_w", F.floor(F.col("_pos") / block).alias("_block"))
+
+    def nearest(rows: pd.DataFrame) -> pd.DataFrame:
+        unit, keys = _unit(rows[vec]), rows[key].to_numpy()
+        score = unit @ unit.T
+        np.fill_diagonal(score, -np.inf)
+        best = np.argsort(-score, axis=1, kind="stable")[:, : min(k, len(keys) - 1)]
+        found = np.take_along_axis(score, best, 1).ravel()
+        return pd.DataFrame({key: np.repeat(keys, best.shape[1]), "neighbour": keys[best.ravel()], "cosine": found})
+
+    kind = df.schema[key].dataType.simpleString()
+    blocks = placed.join(usable, key).groupBy("_t", "_w", "_block")
+    scored = blocks.applyInPandas(nearest, f"`{key}` {kind}, neighbour {kind}, cosine double")
+    scored = scored.groupBy(key, "neighbour").agg(F.max("cosine").alias("cosine"))
+    order = Window.partitionBy(key).orderBy(F.col("cosine").desc(), "neighbour")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow.functions import arrays
 from labelflow.operators import images as img
 from labelflow.operators import vectors
 from labelflow.session import read_table
@@ -68,6 +69,38 @@ FROM p CROSS JOIN r
 """
 
 
+def vector_arithmetic(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Each embedding doubled, scaled by ``factor`` and put through v^2 + 2v - 5, value by
+    value in double precision.  Null vectors and null values stay null."""
+    rows = read_table(spark, data_dir, "image_embeddings").select("path", F.col("embedding").cast("array<double>").alias("v"))
+    return rows.select(
+        "path",
+        arrays.vector_add("v", "v").alias("doubled"),
+        arrays.vector_scale("v", float(factor)).alias("scaled"),
+        arrays.polynomial("v", [-5.0, 2.0, 1.0]).alias("curve"),
+    )
+
+
+VECTOR_ARITHMETIC_SQL = """
+WITH r AS (SELECT path, embedding::DOUBLE[] AS v FROM image_embeddings)
+SELECT path, list_transform(v, lambda x: x + x) AS doubled, list_transform(v, lambda x: 5 * x) AS scaled,
+       list_transform(v, lambda x: x * x + 2 * x - 5) AS curve
+FROM r
+"""
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vector for each image that decodes and has an embedding: height, width, mean
+    blue, green and red, then the embedding.  Vectors with a null or non-finite value
+    are left out."""
+    decoded = img.decode_images(read_table(spark, data_dir, "image_files"))
+    sizes = img.channel_means(decoded, keep=["height", "width"])
+    both = sizes.join(_embedded(spark, data_dir, full_width=False), "path")
+    parts = [F.array(F.col("height").cast("double"), F.col("width").cast("double")), F.col("means"), F.col("embedding").cast("array<double>")]
+    finite = F.forall("features", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return both.select("path", F.concat(*parts).alias("features")).where(finite).dropDuplicates(["path"])
+
+
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-dimension z-scores with the population deviation (0 for constant dimensions)."""
     return vectors.standardize(_embedded(spark, data_dir), "path", "embedding", "z")

@@ -12,7 +12,7 @@ from labelflow.functions.keys import uniform_draw_sql
 from labelflow.functions.paths import PETS_ROOT, image_tree
 from labelflow.operators import images as img
 from labelflow.operators.labels import base_name, name_label
-from labelflow.operators.splits import quota_parts, sample_per_group
+from labelflow.operators.splits import pages_per_class, quota_parts, sample_per_group
 from labelflow.plans.landmarks import landmark_sample_subset
 from labelflow.session import job_dir, read_table
 from labelflow.sources import files as file_io
@@ -21,6 +21,8 @@ PET_PREFIX = f"{PETS_ROOT}/train/"
 HOLDOUT_SEED = 1
 SAMPLE_SEED = 2
 AUGMENT_SEED = 3
+TRAINING_SAMPLE = 1000
+VALIDATION_SAMPLE = 500
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,13 @@ def filename_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return pet_labels(spark, data_dir).select("path", "base", "label")
 
 
+def class_preview_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 8) -> DataFrame:
+    """One page of files of each pet class in the order of their names, to look at
+    examples side by side.  ``pos`` is a file's number in its class, from 1."""
+    shown = pages_per_class(pet_labels(spark, data_dir), "label", ["base", "path"], (page - 1) * size, size)
+    return shown.select("label", F.col("pos").cast("long"), "base", "path")
+
+
 _PET_LABEL_SQL = """
 SELECT path, regexp_extract(path, '[^/]*$') AS base,
        CASE WHEN contains(regexp_extract(path, '[^/]*$'), 'cat') THEN 'cats'
@@ -79,6 +88,12 @@ FROM image_files WHERE starts_with(path, 'file:/data/pets/train/')
 
 FILENAME_LABEL_SQL = f"SELECT * FROM ({_PET_LABEL_SQL}) WHERE label IS NOT NULL"
 
+CLASS_PREVIEW_PAGE_SQL = f"""
+SELECT label, pos, base, path FROM (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY base, path)::BIGINT AS pos FROM ({FILENAME_LABEL_SQL}))
+WHERE pos <= 8
+"""
+
 
 def _anchor_quota(labelled: DataFrame, anchor: str, fraction: float) -> int:
     n = labelled.where(F.col("label") == anchor).count()
@@ -116,8 +131,17 @@ def pet_split(spark: SparkSession, data_dir: str, seed=HOLDOUT_SEED) -> DataFram
 PET_SPLIT_ROWS_SQL = _PET_SPLIT_SQL.replace("{held}", "validation").replace("{kept}", "training")
 
 
-def _with_sample(split: DataFrame, train_k: int, val_k: int, seed=SAMPLE_SEED) -> DataFrame:
-    k = F.when(F.col("split") == "training", F.lit(train_k)).otherwise(F.lit(val_k))
+def _with_sample(split: DataFrame, train_k: int | None, val_k: int | None, seed=SAMPLE_SEED) -> DataFrame:
+    """Flag ``train_k`` training and ``val_k`` validation files of each class.  Without a
+    size, it is 1,000 or 500, or the split's smaller class if that has fewer files."""
+    per_class = [F.count_if(F.col("label") == label) for label in ("cats", "dogs")]
+    smaller = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.least(*per_class).alias("n")).collect()}
+    k = F.lit(0)
+    for part, given, usual in (("training", train_k, TRAINING_SAMPLE), ("validation", val_k, VALIDATION_SAMPLE)):
+        n = smaller.get(part, 0)
+        if part in smaller and given is not None and given > n:
+            raise ValueError(f"a class has {n} {part} files, fewer than the {given} to sample")
+        k = F.when(F.col("split") == part, F.lit(min(usual, n) if given is None else given)).otherwise(k)
     return sample_per_group(split.withColumn("_k", k), "path", ["split", "label"], "_k", seed).drop("_k")
 
 
@@ -137,15 +161,16 @@ def _export_pet_folders(rows: DataFrame, files: DataFrame, out_dir: str, sample:
 def pet_image_split(
     spark: SparkSession,
     data_dir: str,
-    train_k: int = 1000,
-    val_k: int = 500,
+    train_k: int | None = None,
+    val_k: int | None = None,
     sample: bool = True,
     out_dir: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """The split tool: label pets by name, hold out a fifth of the cat count
     from each class, optionally draw exactly ``train_k`` / ``val_k`` files per
-    class and split (a short class is an error), and copy the files into
+    class and split (a class short of a given size is an error; the usual sizes
+    shrink to the smaller class), and copy the files into
     ``<split>/<class>`` and ``sample/<split>/<class>`` folders."""
     rows = pet_split(spark, data_dir)
     if sample:
@@ -170,10 +195,10 @@ SELECT split, label, count(*)::BIGINT AS n_files FROM ({PET_SPLIT_ROWS_SQL}) GRO
 
 
 def per_class_sample(
-    spark: SparkSession, data_dir: str, train_k: int = 1000, val_k: int = 500, seed=SAMPLE_SEED
+    spark: SparkSession, data_dir: str, train_k: int | None = None, val_k: int | None = None, seed=SAMPLE_SEED
 ) -> DataFrame:
     """Exactly ``train_k`` training and ``val_k`` validation files per class by
-    a seeded draw; a group with fewer files is an error."""
+    a seeded draw; a class with fewer files than a given size is an error."""
     sampled = _with_sample(pet_split(spark, data_dir), train_k, val_k, seed)
     return sampled.where(F.col("in_sample")).select("path", "label", "split")
 
@@ -182,8 +207,8 @@ def pet_split_summary_json(
     spark: SparkSession,
     data_dir: str,
     sample: bool = False,
-    train_k: int = 1000,
-    val_k: int = 500,
+    train_k: int | None = None,
+    val_k: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The split tool's dataset summary: totals and class counts for training

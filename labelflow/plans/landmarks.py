@@ -57,6 +57,21 @@ WHERE rank <= 10
 """
 
 
+def class_filter(spark: SparkSession, data_dir: str, landmark_id: int | None = None) -> DataFrame:
+    """All label rows of one landmark class, unchanged; without an id, of the largest."""
+    if landmark_id is None:
+        first = top_classes(spark, data_dir, 1).first()
+        landmark_id = first["landmark_id"] if first else None
+    return _labels(spark, data_dir).where(F.col("landmark_id") == F.lit(landmark_id))
+
+
+CLASS_FILTER_SQL = """
+SELECT id, landmark_id FROM landmark_labels
+WHERE landmark_id = (SELECT landmark_id FROM landmark_labels WHERE landmark_id IS NOT NULL
+                     GROUP BY landmark_id ORDER BY count(*) DESC, landmark_id LIMIT 1)
+"""
+
+
 def bottom_classes(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """The ``k`` least frequent classes, ties by the larger landmark_id; rank 1 has fewest rows."""
     counts = profile.class_counts(_labels(spark, data_dir), "landmark_id")

@@ -152,6 +152,25 @@ FROM t LEFT JOIN m USING (dataset, row_key)
 """
 
 
+def tagged_review_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged reviews as normalised text, each word lemmatised by its part of speech."""
+    rows = read_table(spark, data_dir, "tagged_reviews")
+    return text_ops.normalize_tagged(rows, "review_id", "tokens", read_table(spark, data_dir, "lemma_lexicon"))
+
+
+TAGGED_REVIEW_NORMALIZE_SQL = """
+WITH e AS (SELECT review_id, unnest(tokens) AS t, generate_subscripts(tokens, 1) AS place FROM tagged_reviews),
+c AS (SELECT review_id, place, t.word AS word,
+             CASE left(t.tag, 1) WHEN 'J' THEN 'a' WHEN 'R' THEN 'r' WHEN 'V' THEN 'v' ELSE 'n' END AS pos
+      FROM e WHERE t.word IS NOT NULL),
+l AS (SELECT c.review_id, c.place, coalesce(x.lemma, c.word) AS lemma
+      FROM c LEFT JOIN (SELECT DISTINCT word, pos, lemma FROM lemma_lexicon) x USING (word, pos)),
+j AS (SELECT review_id, string_agg(lemma, ' ' ORDER BY place) AS normalized FROM l WHERE length(lemma) > 1 GROUP BY review_id)
+SELECT review_id, CASE WHEN tokens IS NOT NULL THEN coalesce(normalized, '') END AS normalized
+FROM tagged_reviews LEFT JOIN j USING (review_id)
+"""
+
+
 def distinct_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median of the distinct non-null scores per dataset."""
     p = read_table(spark, data_dir, "product_reviews")

@@ -181,6 +181,31 @@ def test_pet_split_with_small_samples_lays_out_files(spark, small, tmp_path):
         images.per_class_sample(spark, small, train_k=10_000, val_k=1)
 
 
+def test_usual_sample_shrinks_to_the_smaller_class(spark, small):
+    sizes = {(r["split"], r["label"]): r["n_files"] for r in images.split_summary(spark, small).collect()}
+    drawn = images.per_class_sample(spark, small).groupBy("split", "label").count().collect()
+    for r in drawn:
+        assert r["count"] == min(sizes[r["split"], "cats"], sizes[r["split"], "dogs"])
+    assert len(drawn) == 4
+
+
+def test_assembled_features_start_with_size_and_colour(spark, small):
+    rows = {r["path"]: r["features"] for r in embeddings.assemble_features(spark, small).collect()}
+    sizes = {r["path"]: [r["height"], r["width"]] for r in images.image_decode_scan(spark, small).where("valid").collect()}
+    means = {r["path"]: r["means"] for r in images.channel_average_pool(spark, small).collect()}
+    vector = {r["path"]: r["embedding"] for r in spark.read.parquet(f"{small}/image_embeddings.parquet").collect()}
+    assert rows and set(rows) <= set(sizes) & set(vector)
+    assert all(f == sizes[p] + means[p] + vector[p] for p, f in rows.items())
+
+
+def test_scores_of_a_saved_model_need_no_training(spark, small, tmp_path):
+    out = str(tmp_path / "first")
+    first = training.review_model_batch_score(spark, small, out_dir=out)
+    again = training.review_model_batch_score(spark, small, out_dir=str(tmp_path / "again"), model_path=f"{out}/models/lr_tf")
+    assert not os.path.exists(tmp_path / "again" / "models")
+    assert first.count() == again.count() and first.exceptAll(again).isEmpty()
+
+
 def test_review_ingest_quarantine_and_rerun(spark, small, tmp_path):
     out = str(tmp_path / "ingest")
     first = reviews.review_csv_ingest(spark, small, out_dir=out)

@@ -4,6 +4,7 @@ import math
 import struct
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, StopWordsRemover
@@ -88,8 +89,6 @@ def test_cumulative_sums_match_pandas(spark):
     rows = [(int(g), int(o), int(v)) for g, o, v in zip(rng.integers(0, 3, 400), rng.permutation(400), rng.integers(0, 9, 400))]
     df = spark.createDataFrame(rows, "g int, o int, v long")
     got = {(r["g"], r["o"]): r["v_cum"] for r in cumulative_sums(df, ["g"], [F.col("o")], ["v"], num_partitions=5).collect()}
-    import pandas as pd
-
     p = pd.DataFrame(rows, columns=["g", "o", "v"]).sort_values(["g", "o"])
     p["c"] = p.groupby("g")["v"].cumsum()
     assert got == {(g, o): c for g, o, c in zip(p["g"], p["o"], p["c"])}
@@ -294,7 +293,7 @@ def test_signature_neighbours_recall_against_brute_force(spark):
     m = np.vstack([m, np.tile(m[:1], (30, 1)), np.zeros((1, 32))])
     rows = [(f"p{i:04d}", m[i].tolist()) for i in range(len(m))]
     df = spark.createDataFrame(rows, "path string, v array<double>")
-    got = vectors.signature_neighbours(df, "path", "v", k=5, tables=6, bits=10, window=10).collect()
+    got = vectors.signature_neighbours(df, "path", "v", k=5).collect()
     found = {}
     for r in got:
         found.setdefault(r["path"], set()).add(r["neighbour"])
@@ -312,6 +311,38 @@ def test_signature_neighbours_recall_against_brute_force(spark):
     assert hits / total >= 0.8
 
 
+@pytest.mark.parametrize("n", [500, 20_000])
+def test_neighbour_recall_holds_as_the_table_grows(spark, n):
+    rng = np.random.default_rng(9)
+    m = np.repeat(rng.normal(size=(n // 10, 32)), 10, axis=0) + 0.3 * rng.normal(size=(n, 32))
+    df = spark.createDataFrame(list(enumerate(m.tolist())), "path long, v array<double>")
+    near = np.full((n, 5), -1)
+    for r in vectors.signature_neighbours(df, "path", "v").collect():
+        near[r["path"], r["rank"] - 1] = r["neighbour"]
+    unit = m / np.linalg.norm(m, axis=1, keepdims=True)
+    asked = np.arange(0, n, max(n // 500, 1))
+    score = unit[asked] @ unit.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :5]
+    assert np.mean([len(set(a) & set(b)) / 5 for a, b in zip(best, near[asked])]) >= 0.9
+
+
+def test_neighbours_of_mixed_widths_lose_no_rows(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"{w}-{i}", rng.normal(size=w).tolist()) for w in (3, 8) for i in range(20)]
+    rows += [("zero", [0.0] * 8), ("empty", []), ("null", None), ("hole", [1.0, None, 2.0])]
+    got = vectors.signature_neighbours(spark.createDataFrame(rows, "path string, v array<double>"), "path", "v").collect()
+    assert len(got) == 40 * 5
+    assert all(r["path"].split("-")[0] == r["neighbour"].split("-")[0] for r in got)
+
+
+def test_more_probes_than_one_block(spark):
+    df = spark.createDataFrame([("a", [3.0, 4.0])], "path string, v array<double>")
+    probes = [(str(i), [float(i), 0.0]) for i in range(vectors.PROBE_BLOCK + 5)]
+    got = {r["probe"]: r["score"] for r in vectors.probe_scores(df, "path", "v", probes, cosine=False).collect()}
+    assert got == {str(i): 3.0 * i for i in range(vectors.PROBE_BLOCK + 5)}
+
+
 def test_neighbour_layout_preserves_neighbourhoods(spark):
     from labelflow.operators.layout import neighbour_layout, neighbour_preservation
 
