@@ -262,8 +262,7 @@ def tf_idf(spark: SparkSession, data_dir: str, min_df: int = MIN_DF) -> DataFram
     prepared = review_prep(spark, data_dir)
     counts = cut_lineage(features.term_counts(filtered_of(tokens_of(prepared)), "id", "filtered"), "term_counts")
     vocab = features.frequent_vocabulary(counts, VOCAB_SIZE, MIN_DOCS)
-    in_vocab = features.vocabulary_counts(counts, vocab, "id")
-    return features.idf_weights(in_vocab, "id", prepared.count(), min_df)
+    return features.idf_weights(counts, vocab, "id", prepared.count(), min_df)
 
 
 TF_IDF_SQL = f"""

@@ -151,9 +151,9 @@ def test_histogram_constant_and_closed_last_bin(spark):
 
 def test_tf_idf_example(spark):
     counts = spark.createDataFrame([(1, "t", 1), (2, "t", 1)], "id int, term string, count long")
-    w = features.idf_weights(counts, "id", 4, 0).first()["weight"]
+    w = features.idf_weights(counts, features.frequent_vocabulary(counts, 10, 1), "id", 4, 0).first()["weight"]
     assert math.isclose(w, math.log(5 / 3), rel_tol=1e-9) and round(w, 4) == 0.5108
-    assert features.idf_weights(counts, "id", 4, 3).first()["weight"] == 0.0
+    assert features.idf_weights(counts, features.frequent_vocabulary(counts, 10, 1), "id", 4, 3).first()["weight"] == 0.0
 
 
 def test_lemmatize_keeps_order_empty_and_null(spark):
