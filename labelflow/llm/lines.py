@@ -23,7 +23,7 @@ from labelflow.session import cut_lineage, release
 
 LEAST_WORDS = 5
 BLOCKS = 6
-SIMILARITY = 0.8
+PERCENT = 80
 MOST_BITS = 10
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 # The bits of each byte value, most significant first, as eight one-byte counters.
@@ -99,15 +99,15 @@ def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(id_col, text_col).mapInArrow(read, f"id {kind}, at int, line long, sim long, {', '.join(f'{k} long' for k in _KEYS)}, codes string")
 
 
-def _confirmed(pairs: DataFrame, codes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines whose edit distance is at most ``1 - similarity`` of the longer."""
+def _confirmed(pairs: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lines whose edit distance is at most ``100 - percent`` percent of the longer."""
     side = lambda x: codes.select(F.col("line").alias(x), F.col("codes").alias(f"c_{x}"))
     longer, shorter = F.greatest(F.length("c_a"), F.length("c_b")), F.least(F.length("c_a"), F.length("c_b"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("most", F.floor(longer * (1 - similarity)).cast("int"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("most", F.floor(longer * (100 - percent) / 100).cast("int"))
     return both.where(longer - shorter <= F.col("most")).where("levenshtein(c_a, c_b, most) >= 0").select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``at``, the line's number in its text from 0, of every occurrence but
     the first of each group of equal or similar lines."""
     seen = cut_lineage(_occurrences(docs, id_col, text_col), "occurrences")
@@ -122,7 +122,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     end = F.explode(F.array(*[F.col(c).bitwiseXOR(F.col("key")) for c in ("low", "high")])).alias("end")
     pairs = shared.select("line", end).where("line != end").select(F.least("line", "end").alias("a"), F.greatest("line", "end").alias("b"))
     pairs = cut_lineage(pairs.distinct(), "pairs")
-    groups = connected_components(cut_lineage(_confirmed(pairs, codes, similarity), "links"))
+    groups = connected_components(cut_lineage(_confirmed(pairs, codes, percent), "links"))
 
     placed = shared.join(distinct.select("line", "sim"), "line").join(groups.withColumnRenamed("item", "line"), "line", "left")
     placed = placed.select("key", "line", "sim", F.coalesce("component", "line").alias("group"))
@@ -133,7 +133,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         & (F.bit_count(F.col("sim").bitwiseXOR(F.col("sim_2"))) <= MOST_BITS)
     ).select(F.col("line").alias("a"), F.col("line_2").alias("b")).distinct()
     rest = cut_lineage(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
-    more = _confirmed(rest, codes, similarity)
+    more = _confirmed(rest, codes, percent)
     groups = connected_components(groups.toDF("a", "b").union(cut_lineage(more, "links")))
 
     grouped = first.join(groups.withColumnRenamed("item", "line"), "line", "left").where("n > 1 or component is not null")
@@ -148,7 +148,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     return gone
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows, all columns, with repeated lines cut from the text, and
     ``n_removed_lines``.
 
@@ -156,7 +156,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_co
     earliest, is the one that stays.  Rows that share an id count as one document.
     Null texts stay null.
     """
-    gone = repeated_lines(docs, similarity, id_col, text_col).groupBy(F.col("id").alias("_id")).agg(F.collect_set("at").alias("_gone"))
+    gone = repeated_lines(docs, percent, id_col, text_col).groupBy(F.col("id").alias("_id")).agg(F.collect_set("at").alias("_gone"))
     joined = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left")
     stay = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(stay, "\n"))

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from labelflow.llm.components import connected_components
-from labelflow.llm.lines import remove_repeated_lines
+from labelflow.llm.lines import _confirmed, remove_repeated_lines
 from labelflow.llm.neardup import REGISTERS, estimated_similarity, near_duplicates, sketch
 from labelflow.llm.repeats import remove_repeats
 
@@ -87,6 +87,14 @@ def test_fuzzy_lines_keep_the_first_occurrence(spark):
     assert got == {1: (rows[0][1], 0), 2: (f"{other}\nshort one", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def test_line_similarity_limit_is_inclusive(spark):
+    text = "".join(chr(200 + i) for i in range(20))
+    codes = [(n * 10 + edits, "x" * edits + text[edits:n]) for n in (5, 10, 20) for edits in range(6) if edits <= n]
+    pairs = [(n * 10, n * 10 + edits) for n in (5, 10, 20) for edits in range(1, 6)]
+    got = _confirmed(spark.createDataFrame(pairs, "a long, b long"), spark.createDataFrame(codes, "line long, codes string"), 80)
+    assert {(r.a, r.b) for r in got.collect()} == {(a, b) for a, b in pairs if 5 * (b - a) <= a // 10}
+
+
 def test_empty_tables_and_other_columns(corpus, no_docs):
     for operator in (near_duplicates, remove_repeats, remove_repeated_lines):
         assert operator(no_docs).count() == 0
