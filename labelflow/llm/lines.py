@@ -1,11 +1,11 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
-A line is normalised to its lower-case words.  Distinct lines get a SimHash of their
-words, cut into blocks: lines that differ in fewer bits than there are blocks agree on
-one (the pigeonhole principle).  A block is short, so its key also holds the smallest
-hash of the line's word pairs, which near copies mostly share; that keeps the groups of
-a key small in a corpus of any size.  Pairs are confirmed by edit similarity, and one
-occurrence of each connected group of lines stays.
+A line is normalised to its lower-case words.  Lines of which at most a fifth of the
+words differ have a run of three equal words, and from 16 words on a run of four (the
+pigeonhole principle).  So lines are compared when they share such a run.  Short lines
+are keyed by all their runs; longer ones, which share many, by the runs with the smallest
+hashes.  Every two lines with a common key are compared, by edit similarity, unless they
+are already in one group, and one occurrence of each connected group of lines stays.
 """
 
 from __future__ import annotations
@@ -22,29 +22,45 @@ from labelflow.llm.words import mix, slices, word_hashes
 from labelflow.session import cut_lineage, release
 
 LEAST_WORDS = 5
-BLOCKS = 6
 PERCENT = 80
-MOST_BITS = 10
+KEYS = 16
+# Lines up to the first length have keys of three words, from the second on of four.
+# Both hold between them, since a line of 18 words can match one of 15.
+LONGEST_OF_THREE, SHORTEST_OF_FOUR = 18, 16
+PAIRS_A_ROW = 8
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
-# The bits of each byte value, most significant first, as eight one-byte counters.
-_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
-_KEYS = [f"k{i}" for i in range(BLOCKS)]
 
 
-def _simhash(words: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of each line's words.
-
-    Eight one-byte counters share an integer, so bits are first counted over runs of at
-    most 255 words of a line."""
-    runs = -(-count // 255)
-    first = np.cumsum(runs) - runs
-    run_start = np.repeat(start, runs) + 255 * (np.arange(runs.sum()) - np.repeat(first, runs))
-    octets = words.view(np.uint8).reshape(-1, 8)
-    ones = np.stack([np.add.reduceat(_COUNTERS[octets[:, i]], run_start) for i in range(8)], 1)
-    ones = ones.view(np.uint8).reshape(-1, 64)
-    if len(ones) > len(start):
-        ones = np.add.reduceat(ones, first, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones.astype(np.int32) > count[:, None], axis=1).view(np.uint64).ravel()
+def _runs(words: np.ndarray, start: np.ndarray, count: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line numbers and hashes of each line's ``KEYS`` smallest distinct runs of ``width`` words."""
+    n = np.maximum(count - width + 1, 0)
+    line = np.repeat(np.arange(len(start)), n)
+    at = np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    factor = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
+    runs = mix(sum((words[at + j] * factor[j] for j in range(width)), np.zeros(len(at), np.uint64)) + np.uint64(width))
+    order = np.lexsort((runs, line))
+    line, runs = line[order], runs[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (runs[1:] != runs[:-1])
+    line, runs = line[new], runs[new]
+    held = np.arange(len(line)) - np.searchsorted(line, line) < KEYS
+    return line[held], runs[held]
+
+
+def _run_keys(words: np.ndarray, start: np.ndarray, count: np.ndarray) -> pa.ListArray:
+    """The keys of each line."""
+    parts = []
+    for width, of in ((3, count <= LONGEST_OF_THREE), (4, count >= SHORTEST_OF_FOUR)):
+        line, runs = _runs(words, start[of], count[of], width)
+        parts.append((np.flatnonzero(of)[line], runs))
+    # Two lines of five words can differ in the middle one, which leaves no run of three.
+    five = np.flatnonzero(count == 5)
+    around = sum((words[start[five] + j] * mix(np.array([9 + j], np.uint64)) for j in (0, 1, 3, 4)), np.zeros(len(five), np.uint64))
+    parts.append((five, mix(around)))
+    line, keys = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(line, kind="stable")
+    offsets = np.searchsorted(line[order], np.arange(len(start) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64)))
 
 
 def _word_codes(words: np.ndarray, start: np.ndarray) -> pa.StringArray:
@@ -57,27 +73,22 @@ def _word_codes(words: np.ndarray, start: np.ndarray) -> pa.StringArray:
 
 
 def line_keys(lines: list[bytes], least_words: int = LEAST_WORDS) -> tuple:
-    """Numbers of the lines with enough words, with their hash, SimHash, block keys and
-    word codes."""
+    """Numbers of the lines with enough words, with their hash, word parities, keys and
+    word codes.
+
+    The parities are 64 bits, each flipped by the words that fall on it.  One edit flips
+    at most two, so lines that differ in more bits than that need no comparison."""
     words, at = word_hashes([x.translate(_PUNCTUATION) for x in lines])
     held = np.flatnonzero(np.diff(at) >= least_words)
     if not len(held):
-        return held, *(np.empty(0, np.uint64),) * 2, np.empty((0, BLOCKS), np.uint64), pa.array([], pa.string())
+        return held, *(np.empty(0, np.uint64),) * 2, pa.array([], pa.list_(pa.int64())), pa.array([], pa.string())
     count = np.diff(at)[held]
     start = np.cumsum(count) - count
     place = np.arange(count.sum()) - np.repeat(start, count)
     words = words[np.repeat(at[held], count) + place]
     line = mix(np.add.reduceat(mix(words + place.astype(np.uint64)), start))
-    sim = _simhash(words, start, count)
-    pairs = mix(words + mix(np.append(words[1:], np.uint64(0))))
-    pairs[start + count - 1] = pairs[start]  # the last word has no pair
-    keys = []
-    for i in range(BLOCKS):
-        low, high = 64 * i // BLOCKS, 64 * (i + 1) // BLOCKS
-        block = (sim >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
-        least = np.minimum.reduceat(pairs * (mix(np.array([i + 1], np.uint64)) | np.uint64(1)), start)
-        keys.append(mix(least + mix(block * np.uint64(BLOCKS) + np.uint64(i))))
-    return held, line, sim, np.stack(keys, 1), _word_codes(words, start)
+    parity = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), start)
+    return held, line, parity, _run_keys(words, start, count), _word_codes(words, start)
 
 
 def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -87,16 +98,16 @@ def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for a, b in slices(texts):
                 lines = [(t or b"").split(b"\n") for t in texts[a:b]]
                 first = np.cumsum([0] + [len(x) for x in lines])
-                held, line, sim, keys, codes = line_keys([x for part in lines for x in part])
+                held, line, parity, keys, codes = line_keys([x for part in lines for x in part])
                 row = np.searchsorted(first, held, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row + a)), pa.array((held - first[row]).astype(np.int32)),
-                     *[pa.array(x.view(np.int64)) for x in (line, sim, *np.ascontiguousarray(keys.T))], codes],
-                    ["id", "at", "line", "sim", *_KEYS, "codes"],
+                     *[pa.array(x.view(np.int64)) for x in (line, parity)], keys, codes],
+                    ["id", "at", "line", "parity", "keys", "codes"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(read, f"id {kind}, at int, line long, sim long, {', '.join(f'{k} long' for k in _KEYS)}, codes string")
+    return docs.select(id_col, text_col).mapInArrow(read, f"id {kind}, at int, line long, parity long, keys array<long>, codes string")
 
 
 def _confirmed(pairs: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
@@ -107,34 +118,62 @@ def _confirmed(pairs: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
     return both.where(longer - shorter <= F.col("most")).where("levenshtein(c_a, c_b, most) >= 0").select("a", "b")
 
 
+def _groups(shared: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
+    """``item`` and ``component`` of all lines that are similar to another one with a
+    common key.  ``shared`` has ``key``, ``line``, ``parity`` and ``n``, its words.
+
+    While the lines of a key make many pairs, they are compared with two of them only,
+    others each time, which joins large groups of near copies in a few steps.  Then all
+    pairs that are still in different groups are compared."""
+    groups = shared.sparkSession.createDataFrame([], "item long, component long")
+    salt, linked = 0, True
+    while True:
+        placed = shared.join(groups.withColumnRenamed("item", "line"), "line", "left")
+        placed = placed.select("key", "line", "parity", "n", F.coalesce("component", "line").alias("group"))
+        apart = placed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("key")
+        placed = cut_lineage(placed.join(apart, "key", "left_semi"), "apart")
+        sizes = placed.groupBy("key", "group").count().groupBy("key").agg(F.sum("count").alias("n"), F.sum(F.col("count").cast("double") ** 2).alias("same"))
+        rows, pairs = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n").cast("double") ** 2 - F.col("same")) / 2), F.lit(0.0))).first()
+        if not rows:
+            release(placed)
+            return groups
+        last = not linked or pairs <= PAIRS_A_ROW * rows
+        other = placed
+        if not last:
+            one = F.struct(F.xxhash64("line", "key", F.lit(salt)).alias("order"), "line", "parity", "n", "group")
+            ends = placed.groupBy("key").agg(F.min(one).alias("low"), F.max(one).alias("high"))
+            other = ends.select("key", F.explode(F.array("low", "high")).alias("e")).select("key", "e.line", "e.parity", "e.n", "e.group")
+        other = other.toDF("key", "line_2", "parity_2", "n_2", "group_2")
+        most = F.floor(F.greatest("n", "n_2") * (100 - percent) / 100)
+        near = placed.join(other, "key").where(
+            (F.col("group") != F.col("group_2")) & (F.col("line") < F.col("line_2") if last else F.lit(True))
+            & (F.abs(F.col("n") - F.col("n_2")) <= most)
+            & (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_2"))) <= 2 * most)
+        )
+        near = cut_lineage(near.select(F.least("line", "line_2").alias("a"), F.greatest("line", "line_2").alias("b")).distinct(), "pairs")
+        links = cut_lineage(_confirmed(near, codes, percent), "links")
+        linked = not links.isEmpty()
+        if linked:
+            groups = connected_components(groups.toDF("a", "b").union(links))
+        for step in (placed, near):
+            release(step)
+        if last:
+            return groups
+        salt += 1
+
+
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``at``, the line's number in its text from 0, of every occurrence but
     the first of each group of equal or similar lines."""
     seen = cut_lineage(_occurrences(docs, id_col, text_col), "occurrences")
     first = cut_lineage(seen.groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")), "first")
-    distinct = cut_lineage(seen.select("line", "sim", *_KEYS).distinct(), "distinct")
-    keyed = distinct.select("line", F.explode(F.array(*_KEYS)).alias("key"))
-    order = F.col("line").bitwiseXOR(F.col("key"))
-    ends = keyed.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low < high")
-    shared = cut_lineage(keyed.join(ends, "key"), "shared")
+    keyed = seen.select("line", "parity", F.length("codes").alias("n"), F.explode("keys").alias("key"))
+    several = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
+    several = cut_lineage(several, "keys")
+    shared = cut_lineage(keyed.join(several, "key", "left_semi").distinct(), "shared")
     wanted = shared.select("line").distinct()
     codes = cut_lineage(seen.select("line", "codes").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "codes")
-    end = F.explode(F.array(*[F.col(c).bitwiseXOR(F.col("key")) for c in ("low", "high")])).alias("end")
-    pairs = shared.select("line", end).where("line != end").select(F.least("line", "end").alias("a"), F.greatest("line", "end").alias("b"))
-    pairs = cut_lineage(pairs.distinct(), "pairs")
-    groups = connected_components(cut_lineage(_confirmed(pairs, codes, percent), "links"))
-
-    placed = shared.join(distinct.select("line", "sim"), "line").join(groups.withColumnRenamed("item", "line"), "line", "left")
-    placed = placed.select("key", "line", "sim", F.coalesce("component", "line").alias("group"))
-    apart = placed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("key")
-    placed = cut_lineage(placed.join(apart, "key", "left_semi"), "apart")
-    rest = placed.join(placed.toDF("key", "line_2", "sim_2", "group_2"), "key").where(
-        (F.col("line") < F.col("line_2")) & (F.col("group") != F.col("group_2"))
-        & (F.bit_count(F.col("sim").bitwiseXOR(F.col("sim_2"))) <= MOST_BITS)
-    ).select(F.col("line").alias("a"), F.col("line_2").alias("b")).distinct()
-    rest = cut_lineage(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
-    more = _confirmed(rest, codes, percent)
-    groups = connected_components(groups.toDF("a", "b").union(cut_lineage(more, "links")))
+    groups = _groups(shared, codes, percent)
 
     grouped = first.join(groups.withColumnRenamed("item", "line"), "line", "left").where("n > 1 or component is not null")
     grouped = grouped.select("line", "first", F.coalesce("component", "line").alias("group"))
@@ -143,7 +182,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     here = F.struct("id", "at")
     gone = seen.select("id", "at", "line").join(kept, "line").where(~here.eqNullSafe(F.col("kept"))).select("id", "at")
     gone = cut_lineage(gone, "gone")
-    for step in (seen, distinct, shared, codes, placed):
+    for step in (seen, first, several, shared, codes):
         release(step)
     return gone
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from labelflow.llm.components import connected_components
-from labelflow.llm.lines import _confirmed, remove_repeated_lines
+from labelflow.llm.lines import _confirmed, line_keys, remove_repeated_lines
 from labelflow.llm.neardup import REGISTERS, estimated_similarity, near_duplicates, sketch
 from labelflow.llm.repeats import remove_repeats
 
@@ -95,6 +95,20 @@ def test_line_similarity_limit_is_inclusive(spark):
     assert {(r.a, r.b) for r in got.collect()} == {(a, b) for a, b in pairs if 5 * (b - a) <= a // 10}
 
 
+def test_lines_at_the_least_similarity_share_a_key():
+    rng = np.random.default_rng(3)
+    for n in (5, 6, 10, 15, 18, 20, 40, 100):
+        lines = []
+        for _ in range(1000):
+            words = rng.integers(0, 10**9, n)
+            changed = words.copy()
+            changed[rng.choice(n, n // 5, replace=False)] = rng.integers(10**9, 2 * 10**9, n // 5)
+            lines += [" ".join(map(str, x)).encode() for x in (words, changed)]
+        keys = [set(x) for x in line_keys(lines)[3].to_pylist()]
+        found = sum(bool(a & b) for a, b in zip(keys[::2], keys[1::2], strict=True))
+        assert found == 1000 if n < 20 else found >= 950, (n, found)
+
+
 def test_empty_tables_and_other_columns(corpus, no_docs):
     for operator in (near_duplicates, remove_repeats, remove_repeated_lines):
         assert operator(no_docs).count() == 0
