@@ -109,6 +109,27 @@ def test_lines_at_the_least_similarity_share_a_key():
         assert found == 1000 if n < 20 else found >= 950, (n, found)
 
 
+def test_fuzzy_lines_equal_brute_force(spark):
+    """Pairs at the least similarity, and many lines that share a key and differ."""
+    rng = np.random.default_rng(4)
+    word = lambda: f"w{rng.integers(10**9)}"
+    lines = []
+    for n in (5, 10, 15, 20, 40):
+        for _ in range(30):
+            words = [word() for _ in range(n)]
+            changed = words.copy()
+            for i in rng.choice(n, n // 5, replace=False):
+                changed[i] = word()
+            lines += [words, changed]
+    for _ in range(20):
+        words = [*"abc", *(word() for _ in range(7))]
+        lines += [words, [*words[:5], word(), *words[6:8], word(), words[9]]]
+    rows = [(i, " ".join(x)) for i, x in enumerate(lines)]
+    got = {r.doc_id for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.n_removed_lines}
+    want = set(range(1, len(rows), 2))
+    assert got <= want and len(want - got) <= 3
+
+
 def test_empty_tables_and_other_columns(corpus, no_docs):
     for operator in (near_duplicates, remove_repeats, remove_repeated_lines):
         assert operator(no_docs).count() == 0
