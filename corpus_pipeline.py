@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.llm import leaks, lines, neardup, packing, rules
-from labelflow.session import cut_lineage, read_table
+from labelflow.session import cut_lineage, read_table, row_key
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,15 +29,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies; a repeated row stays once."""
-    kept = neardup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Of each group of near copies the document with the smallest id; a repeated row stays once."""
+    docs = docs.withColumn("_row", row_key())
+    groups = neardup.near_duplicates(docs, id_col="_row").select("_row", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = docs.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return docs.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = leaks.find_leaks(docs, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    docs = docs.withColumn("_row", row_key())
+    found = leaks.find_leaks(docs, read_table(spark, data_dir, "benchmark"), id_col="_row").select("_row").distinct()
+    return docs.join(found, "_row", "left_anti").drop("_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

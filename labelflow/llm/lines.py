@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from labelflow.llm.components import connected_components
 from labelflow.llm.words import mix, slices, word_hashes
-from labelflow.session import cut_lineage, release
+from labelflow.session import cut_lineage, release, row_key
 
 LEAST_WORDS = 5
 PERCENT = 80
@@ -101,13 +101,13 @@ def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 held, line, parity, keys, codes = line_keys([x for part in lines for x in part])
                 row = np.searchsorted(first, held, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + a)), pa.array((held - first[row]).astype(np.int32)),
+                    [*[batch.column(c).take(pa.array(row + a)) for c in (0, 2)], pa.array((held - first[row]).astype(np.int32)),
                      *[pa.array(x.view(np.int64)) for x in (line, parity)], keys, codes],
-                    ["id", "at", "line", "parity", "keys", "codes"],
+                    ["id", "row", "at", "line", "parity", "keys", "codes"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(read, f"id {kind}, at int, line long, parity long, keys array<long>, codes string")
+    return docs.select(id_col, text_col, row_key(id_col, text_col)).mapInArrow(read, f"id {kind}, row long, at int, line long, parity long, keys array<long>, codes string")
 
 
 def _confirmed(pairs: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
@@ -163,10 +163,10 @@ def _groups(shared: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``at``, the line's number in its text from 0, of every occurrence but
-    the first of each group of equal or similar lines."""
+    """``id``, ``row`` (the row's key) and ``at``, the line's number in its text from 0, of
+    every occurrence but the first of each group of equal or similar lines."""
     seen = cut_lineage(_occurrences(docs, id_col, text_col), "occurrences")
-    first = cut_lineage(seen.groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")), "first")
+    first = cut_lineage(seen.groupBy("line").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count("*").alias("n")), "first")
     keyed = seen.select("line", "parity", F.length("codes").alias("n"), F.explode("keys").alias("key"))
     several = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
     several = cut_lineage(several, "keys")
@@ -179,8 +179,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     grouped = grouped.select("line", "first", F.coalesce("component", "line").alias("group"))
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"))
     kept = grouped.join(kept, "group").select("line", "kept")
-    here = F.struct("id", "at")
-    gone = seen.select("id", "at", "line").join(kept, "line").where(~here.eqNullSafe(F.col("kept"))).select("id", "at")
+    here = F.struct("id", "row", "at")
+    gone = seen.select("id", "row", "at", "line").join(kept, "line").where(~here.eqNullSafe(F.col("kept"))).select("id", "row", "at")
     gone = cut_lineage(gone, "gone")
     for step in (seen, first, several, shared, codes):
         release(step)
@@ -192,11 +192,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str =
     ``n_removed_lines``.
 
     Lines of fewer than five words stay.  The occurrence with the smallest id, then the
-    earliest, is the one that stays.  Rows that share an id count as one document.
+    earliest, is the one that stays.  Rows with the same id and
+    text count as one document; others with a null or repeated id do not.
     Null texts stay null.
     """
-    gone = repeated_lines(docs, percent, id_col, text_col).groupBy(F.col("id").alias("_id")).agg(F.collect_set("at").alias("_gone"))
-    joined = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    gone = repeated_lines(docs, percent, id_col, text_col).groupBy(F.col("id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_set("at").alias("_gone"))
+    joined = docs.join(gone, (row_key(id_col, text_col) == F.col("_row")) & F.col(id_col).eqNullSafe(F.col("_id")), "left")
     stay = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(stay, "\n"))
     removed = F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed_lines")

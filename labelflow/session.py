@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Folders that cut_lineage made in this process.
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A hash of id and text, which tells rows apart whose ids are null or repeated."""
+    return F.xxhash64(F.col(id_col).isNull(), id_col, text_col)
+
+
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:

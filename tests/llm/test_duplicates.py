@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from labelflow.llm.components import connected_components
 from labelflow.llm.lines import _confirmed, line_keys, remove_repeated_lines
 from labelflow.llm.neardup import REGISTERS, estimated_similarity, near_duplicates, sketch
@@ -130,6 +131,21 @@ def test_fuzzy_lines_equal_brute_force(spark):
     assert got <= want and len(want - got) <= 3
 
 
+def test_rows_with_null_or_repeated_ids_are_told_apart(spark, tmp_path):
+    line = lambda k: " ".join(f"{k}{i}" for i in range(12))
+    docs = [(i, f"{line(a)}\n{line(b)}") for i, a, b in [(None, "a", "b"), (None, "c", "d"), (7, "e", "b"), (7, "f", "g"), (8, "h", "f")]]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = remove_repeated_lines(table).collect()
+    assert sorted(r.text for r in got) == [docs[0][1], docs[1][1], line("e"), docs[3][1], line("h")]
+    spark.createDataFrame([(1, line("c"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, table, str(tmp_path)).collect()
+    assert sorted(r.text for r in left) == sorted(t for _, t in docs if line("c") not in t)
+    copies = spark.createDataFrame([*docs, (None, docs[0][1]), (3, docs[1][1]), (8, docs[3][1])], table.schema)
+    left = corpus_pipeline.drop_near_copies(spark, copies, "").collect()
+    assert sorted(r.text for r in left) == sorted(t for _, t in docs)
+    assert [r.doc_id for r in left if r.text == docs[1][1]] == [3]
+
+
 def test_empty_tables_and_other_columns(corpus, no_docs):
     for operator in (near_duplicates, remove_repeats, remove_repeated_lines):
         assert operator(no_docs).count() == 0
