@@ -27,7 +27,7 @@ KEYS = 16
 # Lines up to the first length have keys of three words, from the second on of four.
 # Both hold between them, since a line of 18 words can match one of 15.
 LONGEST_OF_THREE, SHORTEST_OF_FOUR = 18, 16
-PAIRS_A_ROW = 8
+PAIRS_A_ROW = 100
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
 
@@ -122,8 +122,8 @@ def _groups(shared: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
     """``item`` and ``component`` of all lines that are similar to another one with a
     common key.  ``shared`` has ``key``, ``line``, ``parity`` and ``n``, its words.
 
-    While the lines of a key make many pairs, they are compared with two of them only,
-    others each time, which joins large groups of near copies in a few steps.  Then all
+    At first, and while the lines of a key make many pairs, they are compared with two of
+    them only, others each time, which joins large groups of near copies in a few steps.  Then all
     pairs that are still in different groups are compared."""
     groups = shared.sparkSession.createDataFrame([], "item long, component long")
     salt, linked = 0, True
@@ -137,7 +137,7 @@ def _groups(shared: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
         if not rows:
             release(placed)
             return groups
-        last = not linked or pairs <= PAIRS_A_ROW * rows
+        last = not linked or (salt > 0 and pairs <= PAIRS_A_ROW * rows)
         other = placed
         if not last:
             one = F.struct(F.xxhash64("line", "key", F.lit(salt)).alias("order"), "line", "parity", "n", "group")
