@@ -47,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The tokens of all documents, packed into sequences of at most 2,048."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer))
+    return packing.sequences(packing.pack(packing.token_pieces(docs, tokenizer)))
 
 
 STAGES = [

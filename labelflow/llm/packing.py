@@ -5,6 +5,7 @@ entries as a sequence has tokens.  So the plan is made from the histogram: repea
 counts of patterns of two or three pieces that fill a sequence exactly are fitted to
 it by non-negative least squares and rounded, and what remains is packed best fit
 first.  Spark numbers the pieces of each length, and a piece's number gives its place.
+The pieces carry their tokens, which are then joined to sequences.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.operators.numbering import rank_within_groups
-from labelflow.session import cut_lineage
+from labelflow.session import cut_lineage, release
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -61,24 +62,27 @@ class WordEncoder:
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Pieces of at most ``most`` tokens: each text's ids, then id 0.  A null text
-    counts as empty and gives one piece of one token."""
-    schema = docs.select(id_col).schema.simpleString()[7:-1] + ", piece int, start long, length long, ids_crc32 long"
+    """Pieces of at most ``most`` tokens: each text's ids, then id 0, in
+    ``ids``.  A null text counts as empty and gives one piece of one token."""
+    schema = docs.select(id_col).schema.simpleString()[7:-1] + ", piece int, start long, length long, ids_crc32 long, ids array<int>"
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_file)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            out = []
+            out, parts = [], []
             for row, text in enumerate(batch.column(1)):
                 ids = encoder.ids(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * most)):
                     part = ids[at : at + 4 * most]
                     out.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    parts.append(part)
             rows, piece, start, length, crc = np.array(out, np.int64).reshape(-1, 5).T
+            offsets = np.append(0, np.cumsum(length)).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))],
-                [id_col, "piece", "start", "length", "ids_crc32"],
+                [batch.column(0).take(pa.array(rows)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc)), ids],
+                [id_col, "piece", "start", "length", "ids_crc32", "ids"],
             )
 
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
@@ -181,6 +185,7 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS, order: tuple[str, ...]
     of their own; an empty table stays empty."""
     pieces = cut_lineage(pieces, "lengths")
     ranked = cut_lineage(rank_within_groups(pieces, ["length"], list(order), out="nth"), "pieces")
+    release(pieces)
     counts = np.zeros(most + 1, np.int64)
     for n, c in ranked.groupBy("length").count().collect():
         counts[n] = c
@@ -201,3 +206,35 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS, order: tuple[str, ...]
 
     schema = ranked.select(*names, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
     return ranked.mapInArrow(place, schema)
+
+
+def sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The training sequences of packed pieces: ``sequence_id``, ``tokens``, and ``pieces``
+    with the document, number, start in the document, length and offset of each piece."""
+    piece = F.struct("offset", id_col, "piece", "start", "length", "ids")
+    held = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("held"))
+    return held.select(
+        "sequence_id",
+        F.flatten(F.col("held.ids")).alias("tokens"),
+        F.transform("held", lambda p: p.dropFields("ids")).alias("pieces"),
+    )
+
+
+def piece_checksums(made: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """One row for each piece of ``sequences``: where it is, and the CRC-32 of its tokens
+    there, as little-endian 32-bit numbers."""
+    columns = [id_col, "piece", "start", "length", "offset"]
+    pieces = made.select("sequence_id", F.explode("pieces").alias("p"), "tokens").select(
+        *[f"p.{c}" for c in columns], "sequence_id", F.slice("tokens", F.col("p.offset").cast("int") + 1, F.col("p.length").cast("int")).alias("ids")
+    )
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            data, at = ids.values.to_numpy().astype("<i4"), ids.offsets.to_numpy()
+            crc = pa.array([zlib.crc32(data[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.int64())
+            out = {c: batch.column(c) for c in (*columns, "sequence_id")} | {"ids_crc32": crc}
+            yield pa.RecordBatch.from_arrays([out[c] for c in names], names)
+
+    names = [id_col, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    return pieces.mapInArrow(check, pieces.withColumn("ids_crc32", F.lit(0).cast("long")).select(*names).schema)

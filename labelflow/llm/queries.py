@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.llm import language, leaks, lines, neardup, packing, quality, repeats, rules, sharding, wrappers
-from labelflow.session import read_table
+from labelflow.session import cut_lineage, read_table
 
 SHARDS = 40
 
@@ -29,8 +29,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens, packed into sequences of at most 2,048."""
-    return packing.pack(packing.token_pieces(read_table(spark, data_dir, "documents"), _tokenizer()))
+    """Where every document's tokens are in the sequences of at most 2,048, with their checksum there."""
+    packed = packing.pack(packing.token_pieces(read_table(spark, data_dir, "documents"), _tokenizer()))
+    return packing.piece_checksums(cut_lineage(packing.sequences(packed), "sequences"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,13 +48,17 @@ def test_packed_sequences_round_trip(corpus, no_docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    want = Counter()
+    want, tokens = Counter(), Counter()
     for row in corpus.collect():
         ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0]
         for piece, at in enumerate(range(0, len(ids), 2048)):
             part = ids[at : at + 2048]
             want[row.doc_id, piece, at, len(part), zlib.crc32(np.array(part, "<u4").tobytes())] += 1
-    got = packing.pack(packing.token_pieces(corpus, TOKENIZER)).collect()
+            tokens[row.doc_id, piece, tuple(part)] += 1
+    made = packing.sequences(packing.pack(packing.token_pieces(corpus, TOKENIZER))).cache()
+    held = [(p.doc_id, p.piece, tuple(r.tokens[p.offset : p.offset + p.length])) for r in made.collect() for p in r.pieces]
+    assert Counter(held) == tokens and sum(len(r.tokens) for r in made.collect()) == sum(len(t) for *_, t in held)
+    got = packing.piece_checksums(made).collect()
     assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == want
     sequences = defaultdict(list)
     for r in got:
