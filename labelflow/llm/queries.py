@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.llm import language, leaks, lines, neardup, packing, quality, repeats, rules, sharding, wrappers
-from labelflow.session import cut_lineage, read_table
+from labelflow.session import cut_lineage, job_dir, read_table
 
 SHARDS = 40
 
@@ -18,12 +18,16 @@ def _tokenizer() -> str:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents laid out by source, rebalanced into 40 shards of nearly equal bytes."""
+    """Documents laid out by source, rebalanced into 40 shards of nearly equal bytes.
+    The files of the shards that change are written, and the result is read from them."""
     docs = read_table(spark, data_dir, "documents")
     by_source = F.pmod(F.xxhash64(F.col("source")), F.lit(SHARDS))
     placed = sharding.rebalance(docs, by_source, SHARDS, SHARDS)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    rows = sharding.rewrite_affected(placed, job_dir(spark, "shards"))
+    text = F.coalesce("row.text", F.lit(""))
+    return rows.select(
+        "row.doc_id", (F.octet_length(text) + sharding.ROW_OVERHEAD).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard",
     )
 

@@ -67,7 +67,7 @@ def rebalance(
     """Assign every row to one of ``n_new`` shards of nearly equal bytes.
 
     ``old_shard`` gives each row's present shard, 0 to ``n_old`` - 1.  Returns
-    ``id_col``, ``size`` (UTF-8 bytes of the text plus a fixed overhead; a null text
+    ``id_col``, ``row`` (all columns of the input row), ``size`` (UTF-8 bytes of the text plus a fixed overhead; a null text
     has no bytes), ``text_crc32``, ``old_shard``, ``shard`` and ``slot``, the row's
     gapless place in its shard.  Repeated rows are placed one by one.  Rows are
     ordered with the largest first, so cuts fall between small rows, and a shard
@@ -77,6 +77,7 @@ def rebalance(
     rows = cut_lineage(
         docs.select(
             F.col(id_col),
+            F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
             (F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_OVERHEAD).cast("long").alias("size"),
             F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_crc32"),
             old_shard.cast("int").alias("old_shard"),
@@ -105,22 +106,23 @@ def rebalance(
     before = Window.partitionBy("shard").orderBy("old_shard").rowsBetween(Window.unboundedPreceding, -1)
     first = first.select("old_shard", "shard", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     return placed.join(F.broadcast(first), ["old_shard", "shard"]).select(
-        id_col, "size", "text_crc32", "old_shard", "shard", (F.col("base") + F.col("nth_cum") - F.col("first")).alias("slot")
+        id_col, "row", "size", "text_crc32", "old_shard", "shard", (F.col("base") + F.col("nth_cum") - F.col("first")).alias("slot")
     )
 
 
-def rewrite_affected(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id") -> DataFrame:
+def rewrite_affected(placed: DataFrame, path: str) -> DataFrame:
     """Write the new files of every shard that gains or loses rows under
-    ``path/shard=<n>`` and return one row per shard: ``shard``, ``rows``, ``rewritten``.
+    ``path/shard=<n>``, in the order of their slots, and return the rows of all shards:
+    ``row``, ``old_shard``, ``slot``, ``shard`` and ``rewritten``.
 
-    ``docs`` needs unique ids.  Shards that keep exactly their rows are not written;
-    their present files remain valid.
+    ``placed`` comes from :func:`rebalance`.  Rows of the written shards are read back
+    from there.  Shards that keep exactly their rows are not written; their present files
+    remain valid.
     """
     moved = placed.where("shard != old_shard")
-    touched = moved.select("shard").union(moved.select("old_shard")).distinct()
-    rows = placed.join(F.broadcast(touched), "shard", "left_semi").select(id_col, "shard")
-    docs.join(rows, id_col).write.partitionBy("shard").parquet(path)
-    return (
-        placed.groupBy("shard").agg(F.count("*").alias("rows"))
-        .join(touched.withColumn("rewritten", F.lit(True)), "shard", "left").na.fill({"rewritten": False})
-    )
+    touched = [r[0] for r in moved.select("shard").union(moved.select("old_shard")).distinct().collect()]
+    rows = placed.select("row", "old_shard", F.col("slot").cast("long").alias("slot"), "shard")
+    new = rows.where(F.col("shard").isin(touched)).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    new.write.partitionBy("shard").parquet(path)
+    written = placed.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns, F.lit(True).alias("rewritten"))
+    return written.union(rows.where(~F.col("shard").isin(touched)).withColumn("rewritten", F.lit(False)))

@@ -93,6 +93,20 @@ def test_rebalanced_shards_are_even_and_gapless(corpus, no_docs):
     assert sharding.rebalance(no_docs, F.lit(0), 1, 2).count() == 0
 
 
+def test_rewritten_shards_keep_every_row(corpus, no_docs, tmp_path):
+    """Also rows whose ids are null or repeated."""
+    from pyspark.sql import functions as F
+
+    docs = corpus.where("text is null or length(text) < 5000")
+    placed = sharding.rebalance(docs, F.when(F.coalesce("doc_id", F.lit(0)) % 3 == 0, 0).otherwise(2), 4, 5)
+    rows = sharding.rewrite_affected(placed, f"{tmp_path}/shards").collect()
+    assert Counter(r.row for r in rows) == Counter(docs.collect())
+    assert Counter((r.row.doc_id, r.shard, r.slot) for r in rows) == Counter((r.doc_id, r.shard, r.slot) for r in placed.collect())
+    same = sharding.rewrite_affected(sharding.rebalance(docs, F.lit(0), 1, 1), f"{tmp_path}/same").collect()
+    assert len(same) == docs.count() and not any(r.rewritten for r in same)
+    assert sharding.rewrite_affected(sharding.rebalance(no_docs, F.lit(0), 1, 2), f"{tmp_path}/none").count() == 0
+
+
 def test_leaks_find_whole_items_only(spark, corpus, no_docs):
     items = [(1, "What is the tall grey tower by the harbour called? It is the lantern of saint brennan."), (2, " ".join(f"q{i}" for i in range(200))), (3, None), (4, "hi")]
     docs = [(10, "before. " + items[0][1] + " after"), (11, "x " * 500 + items[1][1]), (12, items[0][1][:50] + " something else entirely"), (13, None), (14, "hi"), (10, items[0][1])]
