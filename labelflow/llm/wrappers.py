@@ -180,9 +180,12 @@ def main_text(
     # Written first, so that Spark knows their size when it joins them with the texts.
     wrappers = cut_lineage(infer_wrappers(read_pages), "wrappers").select("host", F.exists("wrapper", in_article).alias("has_article"))
 
-    # Hosts without an article element: texts that every page of the host repeats.
-    plain = read_pages.join(wrappers.where("not has_article"), "host").select("host", F.explode(F.arrays_zip("paths", "texts")).alias("b"))
-    same = plain.groupBy("host", "b.paths").agg(F.count("*").alias("n"), F.min("b.texts").alias("x"), F.max("b.texts").alias("y"))
+    # Hosts without an article element: texts that every page of the host repeats, while
+    # the pages differ elsewhere.  Copies of a page count as one.
+    plain = read_pages.join(wrappers.where("not has_article"), "host").select(
+        "host", F.xxhash64("paths", "texts").alias("page"), F.explode(F.arrays_zip("paths", "texts")).alias("b")
+    )
+    same = plain.groupBy("host", "b.paths").agg(F.countDistinct("page").alias("n"), F.min("b.texts").alias("x"), F.max("b.texts").alias("y"))
     same = same.where((F.col("n") >= TEMPLATE_PAGES) & (F.col("x") == F.col("y"))).groupBy("host").agg(F.collect_set("paths").alias("template"))
     same = cut_lineage(same, "template")
 

@@ -143,3 +143,10 @@ def test_wrappers_and_main_text(spark):
     rows = [(1, "http://h.example/1", page), (2, None, None), (3, "http://h.example/2", "")] + [(k, "http://p.example/", plain.format(k)) for k in (10, 11, 12)]
     got = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "A & B\none two three\nfour", 2: "", 3: "", 10: "Story 10", 11: "Story 11", 12: "Story 12"}
+
+
+def test_copies_of_one_page_keep_their_text(spark):
+    page = "<div><div id='x1'>A title</div><div id='x2'>The only story</div></div>"
+    rows = [(k, f"http://c.example/{k}", page) for k in range(5)]
+    got = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["A title\nThe only story"] * 5
