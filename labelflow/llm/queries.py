@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.llm import language, leaks, lines, neardup, packing, quality, repeats, rules, sharding, wrappers
+from labelflow.llm import language, leaks, lines, neardup, packing, quality, repeats, rules, sharding, topk, wrappers
 from labelflow.session import cut_lineage, job_dir, read_table
 
 SHARDS = 40
@@ -38,6 +38,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.piece_checksums(cut_lineage(packing.sequences(packed), "sequences"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by exact search."""
+    return topk.exact_top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics and whether it passes the threshold table."""
     return rules.apply_rules(read_table(spark, data_dir, "documents"))
