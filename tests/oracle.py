@@ -9,6 +9,11 @@ import os
 import duckdb
 
 
+def data_root() -> str:
+    """The folder with the table sets."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from oracle import data_root
 from labelflow.plans import embeddings, evaluation, images, landmarks, reviews, sequences, training
 
 

@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
-from oracle import assert_same
+from oracle import assert_same, data_root
 
 MODULES = [
     "landmarks", "profiles", "evaluation", "reviews", "sequences", "shuffles",
