@@ -28,12 +28,12 @@ def _c(c) -> Column:
 
 def clean_review_text(c) -> Column:
     """Bag-of-words cleaning: lower-case; drop a leading ``rt ``; drop each
-    ``http://`` / ``https://`` with the non-white-space run after it; drop every
+    ``http://`` / ``https://`` that text follows, with all of it up to white space; drop every
     character that is not an ASCII letter, digit or white space.  No trimming,
     so double spaces survive and accented letters vanish."""
     x = F.lower(_c(c))
     x = F.regexp_replace(x, "^rt ", "")
-    x = F.regexp_replace(x, f"https?://[^{_WS}]*", "")
+    x = F.regexp_replace(x, f"https?://[^{_WS}]+", "")
     return F.regexp_replace(x, f"[^a-zA-Z0-9{_WS}]", "")
 
 

@@ -29,10 +29,6 @@ from labelflow.session import cut_lineage
 _PID = "_lf_pid"
 _IDX = "_lf_idx"
 
-# Above this many groups the per-group table is joined by a shuffle instead of
-# being broadcast; below it, the table is a few MB at most.
-GROUP_BROADCAST_LIMIT = 2_000_000
-
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -83,12 +79,6 @@ def dense_number(
     )
 
 
-def _join_group_table(df: DataFrame, table: DataFrame, group_cols, n_groups: int) -> DataFrame:
-    if n_groups <= GROUP_BROADCAST_LIMIT:
-        return df.join(F.broadcast(table), list(group_cols))
-    return df.join(table, list(group_cols))
-
-
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -105,16 +95,11 @@ def rank_within_groups(
     if size_col:
         aggs.append(F.count(F.lit(1)).alias(size_col))
     firsts = numbered.groupBy(*group_cols).agg(*aggs)
-    joined = _join_group_table(numbered, firsts, group_cols, firsts.count())
+    joined = numbered.join(firsts, group_cols)
     rank = (F.col("_lf_g") - F.col("_lf_first") + 1).cast("long")
     return joined.withColumn(out, rank).drop("_lf_g", "_lf_first")
 
 
-def group_sizes(df: DataFrame, group_cols: Sequence[str], out: str = "n") -> DataFrame:
-    """Rows per group, with map-side partial counts before the shuffle."""
-    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(out))
-
-
 def cumulative_sums(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelflow.operators.numbering import cumulative_sums
+from labelflow.session import cut_lineage
+
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row ``(n_rows, duplicate_rows)``: rows minus distinct rows, with null
@@ -120,6 +123,17 @@ def equal_width_histogram(
     )
 
 
+def exact_quantiles(counts: DataFrame, shares: Sequence[float]) -> list[float]:
+    """Interpolated quantiles of the values ``v``, of which each occurs ``c`` times.  The
+    distinct values are summed up in order over many tasks; none holds them all."""
+    running = cumulative_sums(counts, [], ["v"], ["c"])
+    n = counts.agg(F.sum("c")).first()[0]
+    places = [share * (n - 1) for share in shares]
+    ranks = [rank for place in places for rank in (math.floor(place), math.ceil(place))]
+    found = running.agg(*[F.min(F.when(F.col("c_cum") > rank, F.col("v"))).alias(f"q{i}") for i, rank in enumerate(ranks)]).first()
+    return [found[2 * i] + (place % 1) * (found[2 * i + 1] - found[2 * i]) for i, place in enumerate(places)]
+
+
 def density_table(values: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     """Density histogram (Freedman-Diaconis width, at most ``max_bins`` bins) and
     a Gaussian kernel density (Scott's bandwidth) at each bin centre.
@@ -134,22 +148,20 @@ def density_table(values: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min(v).alias("lo"),
         F.max(v).alias("hi"),
-        F.percentile(v, 0.25).alias("q1"),
-        F.percentile(v, 0.75).alias("q3"),
         F.stddev_samp(v).alias("sd"),
     ).first()
     n, lo, hi = s["n"], s["lo"], s["hi"]
     schema = "bin int, lower double, upper double, density double, kde double"
     if not n:
         return spark.createDataFrame([], schema)
-    width = 2.0 * (s["q3"] - s["q1"]) * n ** (-1.0 / 3.0)
+    reduced = values.where(F.col(col).isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    reduced = cut_lineage(reduced, "value_counts")
+    q1, q3 = exact_quantiles(reduced, [0.25, 0.75])
+    width = 2.0 * (q3 - q1) * n ** (-1.0 / 3.0)
     k = 1 if width == 0 else min(max_bins, max(1, math.ceil((hi - lo) / width)))
     bw = (hi - lo) / k
     sd = s["sd"] if s["sd"] is not None else 0.0
     h = sd * n ** (-1.0 / 5.0)
-    reduced = values.where(F.col(col).isNotNull()).groupBy(v.alias("v")).agg(
-        F.count(F.lit(1)).alias("c")
-    )
     counts = reduced.select(
         F.least(F.floor((F.col("v") - lo) / F.lit(bw)) + 1, F.lit(k)).cast("int").alias("bin")
         if bw > 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.keys import uniform_draw
@@ -96,6 +96,21 @@ def quota_parts(
     ).drop("_lf_u", "_lf_r", "_lf_n")
 
 
+def draw_cutoffs(df: DataFrame, key: str, group_cols: Sequence[str], k_col: str, seed, out: str) -> DataFrame:
+    """``group_cols`` and ``out``, the k-th smallest ``(draw, key)`` of each group, with k in
+    ``k_col``.  Compared with it by :func:`within_cutoff`, any row with its key tells by itself
+    whether it is among the first k, so large rows need no join and no shuffle."""
+    drawn = df.select(key, *group_cols, k_col, uniform_draw(seed, key).alias("_lf_u"))
+    ranked = rank_within_groups(drawn, list(group_cols), [F.col("_lf_u"), F.col(key)], "_lf_r")
+    return ranked.where(F.col("_lf_r") == F.col(k_col)).select(*group_cols, F.struct("_lf_u", F.col(key).alias("_lf_k")).alias(out))
+
+
+def within_cutoff(cutoff: str, key: str, seed) -> Column:
+    """True for the rows up to ``cutoff``; a group without one has none."""
+    own = F.struct(uniform_draw(seed, key).alias("_lf_u"), F.col(key).alias("_lf_k"))
+    return F.coalesce(own <= F.col(cutoff), F.lit(False))
+
+
 def sample_per_group(
     df: DataFrame, key: str, group_cols: Sequence[str], k_col, seed, out: str = "in_sample"
 ) -> DataFrame:

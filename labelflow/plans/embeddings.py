@@ -3,13 +3,18 @@ standardisation, principal components and the 2-D map."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.functions import arrays
 from labelflow.operators import images as img
 from labelflow.operators import vectors
-from labelflow.session import read_table
+from labelflow.operators.labels import base_name
+from labelflow.operators.nearest import nearest_items
+from labelflow.session import cut_lineage, read_table
 
 WIDTH = 1280
 
@@ -153,3 +158,74 @@ def embedding_tsne_map(spark: SparkSession, data_dir: str, neighbours: int = 10,
 
     rows = _embedded(spark, data_dir)
     return neighbour_layout(rows, "path", "embedding", neighbours, rounds)
+
+
+def _landmark_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path``, ``embedding`` and ``landmark_id`` (null without a label) of all images with
+    a full, finite vector."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    photos = _embedded(spark, data_dir).where(finite).withColumn("id", F.regexp_replace(base_name("path"), r"\.jpg\z", ""))
+    labels = read_table(spark, data_dir, "landmark_labels").where(F.col("landmark_id").isNotNull())
+    labels = labels.groupBy("id").agg(F.min("landmark_id").alias("landmark_id"))
+    return photos.join(labels, "id", "left").select("path", "embedding", "landmark_id")
+
+
+def unlabelled_landmark_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landmark of each photo without a label: that of the most similar labelled photo."""
+    photos = _landmark_photos(spark, data_dir).where(F.col("path").startswith("file:/data/landmarks/"))
+    columns = [F.col("path").alias("key"), F.col("embedding").alias("vector")]
+    known = photos.where(F.col("landmark_id").isNotNull())
+    found = nearest_items(photos.where(F.col("landmark_id").isNull()).select(*columns), known.select(*columns))
+    labels = known.select(F.col("path").alias("match"), "landmark_id")
+    return found.join(labels, "match", "left").select(F.col("key").alias("path"), F.col("match").alias("match_path"), "landmark_id", "cosine")
+
+
+_LANDMARK_PHOTOS_SQL = f"""
+l AS (SELECT id, min(landmark_id) AS landmark_id FROM landmark_labels WHERE landmark_id IS NOT NULL GROUP BY id),
+p AS (SELECT path, embedding::DOUBLE[] AS v, landmark_id
+      FROM image_embeddings LEFT JOIN l ON l.id = regexp_replace(regexp_extract(path, '[^/]*$'), '[.]jpg$', '')
+      WHERE len(embedding) = {WIDTH} AND len(list_filter(embedding, lambda x: coalesce(isfinite(x), false))) = {WIDTH}),
+u AS (SELECT path, landmark_id, list_transform(v, lambda x: x / greatest(sqrt(list_dot_product(v, v)), 1e-300)) AS v FROM p)
+"""
+
+UNLABELLED_LANDMARK_MATCH_SQL = f"""
+WITH {_LANDMARK_PHOTOS_SQL},
+m AS (SELECT * FROM u WHERE starts_with(path, 'file:/data/landmarks/'))
+SELECT q.path, k.path AS match_path, k.landmark_id, list_dot_product(q.v, k.v) AS cosine
+FROM m q LEFT JOIN m k ON k.landmark_id IS NOT NULL
+WHERE q.landmark_id IS NULL
+QUALIFY row_number() OVER (PARTITION BY q.path ORDER BY round(list_dot_product(q.v, k.v), 12) DESC, k.path) = 1
+"""
+
+
+def landmark_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the photos of each landmark are, among themselves and to all others.
+
+    The cosines of all pairs between two sets add up to the inner product of the sets'
+    sums of unit vectors, so one sum for each landmark gives every mean and no pair is built."""
+    photos = _landmark_photos(spark, data_dir).where(F.col("landmark_id").isNotNull())
+    unit = Normalizer(inputCol="v", outputCol="unit").transform(photos.select("landmark_id", array_to_vector("embedding").alias("v")))
+    own = F.count_if(F.aggregate(vector_to_array("unit"), F.lit(0.0), lambda a, x: a + x * x) > 0)
+    sums = unit.groupBy("landmark_id").agg(F.count("*").alias("n"), own.alias("own"), Summarizer.sum(F.col("unit")).alias("total"))
+    sums = cut_lineage(sums.select("landmark_id", "n", "own", vector_to_array("total").alias("total")), "landmark_sums")
+    whole = sums.select(Summarizer.sum(array_to_vector("total")), F.lit(1)).first()[0]
+    n_all = sums.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    to_own = dot("total", "total")
+    to_all = dot("total", F.lit(whole.toArray().tolist() if n_all else []))
+    pairs = F.col("n") * (F.col("n") - 1)
+    return sums.select(
+        "landmark_id", F.col("n").alias("n_images"),
+        F.when(F.col("n") > 1, (to_own - F.col("own")) / pairs).alias("within"),
+        F.when(F.col("n") < n_all, (to_all - to_own) / (F.col("n") * (n_all - F.col("n")))).alias("across"),
+    )
+
+
+LANDMARK_SIMILARITY_REPORT_SQL = f"""
+WITH {_LANDMARK_PHOTOS_SQL},
+k AS (SELECT * FROM u WHERE landmark_id IS NOT NULL)
+SELECT a.landmark_id, count(DISTINCT a.path)::BIGINT AS n_images,
+       avg(list_dot_product(a.v, b.v)) FILTER (a.landmark_id = b.landmark_id AND a.path <> b.path) AS within,
+       avg(list_dot_product(a.v, b.v)) FILTER (a.landmark_id <> b.landmark_id) AS across
+FROM k a CROSS JOIN k b GROUP BY a.landmark_id
+"""

@@ -92,8 +92,7 @@ def _binary(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored(spark, data_dir)
     width = scored.groupBy("run_id").agg(F.max(F.size("probability")).alias("k"))
     binary = width.where(F.col("k") == 2).select("run_id")
-    # One row per run: a bounded broadcast.
-    return scored.join(F.broadcast(binary), "run_id", "left_semi").withColumn(
+    return scored.join(binary, "run_id", "left_semi").withColumn(
         "score", F.element_at("probability", 2)
     )
 

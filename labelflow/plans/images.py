@@ -12,7 +12,8 @@ from labelflow.functions.keys import uniform_draw_sql
 from labelflow.functions.paths import PETS_ROOT, image_tree
 from labelflow.operators import images as img
 from labelflow.operators.labels import base_name, name_label
-from labelflow.operators.splits import pages_per_class, quota_parts, sample_per_group
+from labelflow.operators.photos import photo_set
+from labelflow.operators.splits import draw_cutoffs, pages_per_class, quota_parts, sample_per_group, within_cutoff
 from labelflow.plans.landmarks import landmark_sample_subset
 from labelflow.session import job_dir, read_table
 from labelflow.sources import files as file_io
@@ -40,6 +41,15 @@ def image_preprocess(spark: SparkSession, data_dir: str, size: int = 160, mode:
     return img.preprocess_images(image_decode_scan(spark, data_dir), size, mode)
 
 
+def image_folder_dataset(spark: SparkSession, data_dir: str, size: int = 160, out_dir: str | None = None) -> DataFrame:
+    """The photos of the folder-labelled set, decoded, numbered by class and resized.
+    Files without a complete image are reported in ``<out_dir>/undecodable``."""
+    out_dir = out_dir or job_dir(spark, "image_folder_dataset")
+    photos, broken = photo_set(read_table(spark, data_dir, "folder_images"), size)
+    broken.write.mode("overwrite").parquet(f"{out_dir}/undecodable")
+    return photos
+
+
 def channel_average_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean blue, green and red value of each valid image."""
     return img.channel_means(image_decode_scan(spark, data_dir))
@@ -131,9 +141,9 @@ def pet_split(spark: SparkSession, data_dir: str, seed=HOLDOUT_SEED) -> DataFram
 PET_SPLIT_ROWS_SQL = _PET_SPLIT_SQL.replace("{held}", "validation").replace("{kept}", "training")
 
 
-def _with_sample(split: DataFrame, train_k: int | None, val_k: int | None, seed=SAMPLE_SEED) -> DataFrame:
-    """Flag ``train_k`` training and ``val_k`` validation files of each class.  Without a
-    size, it is 1,000 or 500, or the split's smaller class if that has fewer files."""
+def _with_sample_sizes(split: DataFrame, train_k: int | None, val_k: int | None) -> DataFrame:
+    """``split`` with ``_k``, the files to sample from each class: without a size, 1,000
+    training and 500 validation files, or the split's smaller class if that has fewer."""
     per_class = [F.count_if(F.col("label") == label) for label in ("cats", "dogs")]
     smaller = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.least(*per_class).alias("n")).collect()}
     k = F.lit(0)
@@ -142,20 +152,31 @@ def _with_sample(split: DataFrame, train_k: int | None, val_k: int | None, seed=
         if part in smaller and given is not None and given > n:
             raise ValueError(f"a class has {n} {part} files, fewer than the {given} to sample")
         k = F.when(F.col("split") == part, F.lit(min(usual, n) if given is None else given)).otherwise(k)
-    return sample_per_group(split.withColumn("_k", k), "path", ["split", "label"], "_k", seed).drop("_k")
+    return split.withColumn("_k", k)
 
 
-def _export_pet_folders(rows: DataFrame, files: DataFrame, out_dir: str, sample: bool) -> None:
-    content = files.select("path", "content")
-    folder = F.when(F.col("split") == "training", F.lit("train")).otherwise(F.lit("validation"))
-    with_bytes = rows.join(content, "path")
-    laid_out = with_bytes.withColumn("rel", F.concat_ws("/", folder, "label", "base"))
-    file_io.write_loose_files(laid_out, out_dir, "rel").count()
+def _with_sample(split: DataFrame, train_k: int | None, val_k: int | None, seed=SAMPLE_SEED) -> DataFrame:
+    """Flag the sampled files of each class."""
+    return sample_per_group(_with_sample_sizes(split, train_k, val_k), "path", ["split", "label"], "_k", seed).drop("_k")
+
+
+def pet_files(spark: SparkSession, data_dir: str, train_k: int | None = None, val_k: int | None = None, sample: bool = False) -> DataFrame:
+    """The labelled pet files with their bytes: ``path``, ``base``, ``label``, ``split``,
+    ``in_sample``, ``length`` and ``content``.  Splits are decided in the scan by one cut-off
+    for each class, so no file content is moved."""
+    labelled = pet_labels(spark, data_dir)
+    held = labelled.withColumn("_k", F.lit(_anchor_quota(labelled, "cats", 0.2)))
+    rows = _files(spark, data_dir).where(F.col("path").startswith(PET_PREFIX)).withColumn("base", base_name("path"))
+    rows = rows.withColumn("label", name_label("base")).where(F.col("label").isNotNull())
+    rows = rows.join(F.broadcast(draw_cutoffs(held, "path", ["label"], "_k", HOLDOUT_SEED, "_held")), "label", "left")
+    rows = rows.withColumn("split", F.when(within_cutoff("_held", "path", HOLDOUT_SEED), "validation").otherwise("training"))
     if sample:
-        chosen = with_bytes.where(F.col("in_sample")).withColumn(
-            "rel", F.concat_ws("/", F.lit("sample"), folder, "label", "base")
-        )
-        file_io.write_loose_files(chosen, out_dir, "rel").count()
+        sized = _with_sample_sizes(pet_split(spark, data_dir), train_k, val_k)
+        chosen = draw_cutoffs(sized, "path", ["split", "label"], "_k", SAMPLE_SEED, "_chosen")
+        rows = rows.join(F.broadcast(chosen), ["split", "label"], "left").withColumn("in_sample", within_cutoff("_chosen", "path", SAMPLE_SEED))
+    else:
+        rows = rows.withColumn("in_sample", F.lit(False))
+    return rows.select("path", "base", "label", "split", "in_sample", "length", "content")
 
 
 def pet_image_split(
@@ -173,13 +194,12 @@ def pet_image_split(
     shrink to the smaller class), and copy the files into
     ``<split>/<class>`` and ``sample/<split>/<class>`` folders."""
     rows = pet_split(spark, data_dir)
-    if sample:
-        rows = _with_sample(rows, train_k, val_k)
-    else:
-        rows = rows.withColumn("in_sample", F.lit(False))
-    out_dir = out_dir or job_dir(spark, "pet_image_split")
-    file_io.prepare_output(out_dir, overwrite)
-    _export_pet_folders(rows, _files(spark, data_dir), out_dir, sample)
+    rows = _with_sample(rows, train_k, val_k) if sample else rows.withColumn("in_sample", F.lit(False))
+    folder = F.concat_ws("/", F.when(F.col("split") == "training", "train").otherwise("validation"), "label", "base")
+    places = F.when(F.col("in_sample"), F.array(folder, F.concat(F.lit("sample/"), folder))).otherwise(F.array(folder))
+    with file_io.replaced_folder(spark, out_dir or job_dir(spark, "pet_image_split"), overwrite) as made:
+        files = pet_files(spark, data_dir, train_k, val_k, sample)
+        file_io.write_loose_files(files.withColumn("rel", F.explode(places)), made, "rel").count()
     return rows.select("path", "label", "split", "in_sample")
 
 
@@ -264,16 +284,14 @@ def landmark_sample_export(
     rows = chosen.join(files, "source_path").withColumn(
         "rel", F.concat_ws("/", "split", F.col("landmark_id").cast("string"), F.concat("id", F.lit(".jpg")))
     )
-    file_io.prepare_output(f"{out_dir}/files", overwrite)
-    file_io.write_loose_files(rows, f"{out_dir}/files", "rel").count()
-    file_io.write_bundles(rows, f"{out_dir}/bundles", "rel", files_per_shard=files_per_shard)
+    with file_io.replaced_folder(spark, out_dir, overwrite) as made:
+        file_io.write_loose_files(rows, f"{made}/files", "rel").count()
+        file_io.write_bundles(rows, f"{made}/bundles", "rel", files_per_shard=files_per_shard)
     return file_io.rollup_counts(rows, ["split", "landmark_id"], "length").select("split", "landmark_id", "n_files", "mb")
 
 
 def _pet_training_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    training = pet_split(spark, data_dir).where(F.col("split") == "training").select("path")
-    files = _files(spark, data_dir).join(training, "path", "left_semi")
-    return img.decode_images(files)
+    return img.decode_images(pet_files(spark, data_dir).where(F.col("split") == "training"))
 
 
 def augment_affine(spark: SparkSession, data_dir: str, copies: int = 2, seed=AUGMENT_SEED) -> DataFrame:

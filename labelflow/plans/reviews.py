@@ -20,7 +20,7 @@ from labelflow.operators import text as text_ops
 from labelflow.operators.labels import threshold_label as threshold_expr
 from labelflow.operators.numbering import dense_number
 from labelflow.session import cut_lineage, job_dir, read_table
-from labelflow.sources.ingest import BOOK_REVIEW_SCHEMA, read_parquet, validate_and_store
+from labelflow.sources.ingest import BOOK_REVIEW_SCHEMA, PRODUCT_REVIEW_SCHEMA, read_exact_csv, read_parquet, validate_and_store
 
 BOOKS = "book_reviews"
 SOURCE_COLUMNS = [f.name for f in BOOK_REVIEW_SCHEMA.fields]
@@ -33,7 +33,7 @@ MIN_DF = 8
 _WS_SQL = r" \t\n\x0B\f\r"
 CLEAN_SQL = (
     "regexp_replace(regexp_replace(regexp_replace(lower({c}), '^rt ', ''), "
-    f"'https?://[^{_WS_SQL}]*', '', 'g'), '[^a-zA-Z0-9{_WS_SQL}]', '', 'g')"
+    f"'https?://[^{_WS_SQL}]+', '', 'g'), '[^a-zA-Z0-9{_WS_SQL}]', '', 'g')"
 )
 
 
@@ -46,6 +46,11 @@ def books(spark: SparkSession, data_dir: str, cols=None) -> DataFrame:
     return (rows.select(*cols) if cols else rows).distinct()
 
 
+def books_with_ids(spark: SparkSession, data_dir: str, ids: list[int]) -> DataFrame:
+    """The distinct rows of a few row_ids; the filter reaches the scan."""
+    return read_table(spark, data_dir, BOOKS).where(F.col("row_id").isin(ids)).distinct()
+
+
 def prepare(raw: DataFrame) -> DataFrame:
     """Drop rows with a null in any source column, clean the text and derive
     the binary label; ``id`` is added by :func:`review_prep`.  The null test is
@@ -113,9 +118,10 @@ SELECT row_id, row_number() OVER (ORDER BY row_id)::BIGINT AS id FROM (SELECT DI
 
 def preview_page(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 5) -> DataFrame:
     """Rows ``offset+1 .. offset+size`` in row_id order with their position.
-    The page is a bounded top-(offset+size) per task, not a full sort."""
-    rows = books(spark, data_dir)
-    page = rows.orderBy("row_id").offset(offset).limit(size)
+    The page's keys are found first, a bounded top-(offset+size) per task; then only its
+    rows are read, so no other text is moved."""
+    keys = books(spark, data_dir, ["row_id"]).orderBy("row_id").offset(offset).limit(size)
+    page = books_with_ids(spark, data_dir, [r["row_id"] for r in keys.collect()])
     pos = (F.row_number().over(Window.orderBy("row_id")) + F.lit(offset)).cast("long")
     return page.select(pos.alias("pos"), *SOURCE_COLUMNS)
 
@@ -188,6 +194,11 @@ WHERE overall BETWEEN 1 AND 5 AND reviewText IS NOT NULL
 """
 
 
+def review_csv_load(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The product reviews in the CSV files of ``csv_dir``, value for value."""
+    return read_exact_csv(spark, csv_dir, PRODUCT_REVIEW_SCHEMA)
+
+
 def tokens_of(prepared: DataFrame) -> DataFrame:
     """Spark ML's tokenizer: lower-case, split at each white-space character."""
     return Tokenizer(inputCol="reviewText", outputCol="tokens").transform(prepared)

@@ -257,7 +257,7 @@ SELECT word, word_id, count FROM wi
 
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-null normalised product review as word ids, unknown words dropped."""
-    norm = normalized_product(spark, data_dir)
+    norm = cut_lineage(normalized_product(spark, data_dir), "normalized")
     index = text_ops.build_word_index(norm, "Id", "normalized")
     return text_ops.encode_words(norm, "Id", "normalized", index, "ids")
 
@@ -292,18 +292,19 @@ def build_sequences(
     two_class: bool,
     seed=SHUFFLE_SEED,
 ) -> tuple[DataFrame, DataFrame]:
-    """From ``(key, score, normalized)`` rows already filtered to kept reviews:
-    median labels, one-hot targets, the word index, encoded ids (before
-    padding, as ``ids``), padded ``sequence`` and the 85/8/7 positional split
-    after a seeded shuffle.  Returns ``(rows, word_index)``."""
-    rows = cut_lineage(rows, "normalized")
+    """From ``(key, score, normalized)`` rows: median labels, one-hot targets, the word
+    index, encoded ids (before padding, as ``ids``), padded ``sequence`` and the 85/8/7
+    positional split after a seeded shuffle.  Returns ``(rows, word_index)``.  The index
+    covers all reviews; those without text or score are then dropped."""
+    every = cut_lineage(rows, "normalized")
+    index = cut_lineage(text_ops.build_word_index(every, key, "normalized"), "word_index")
+    rows = every.where(F.col("normalized").isNotNull() & F.col(score).isNotNull())
     m = _median_of_distinct(rows, score)
     labelled = rows.withColumn("label", median_band(score, m))
     if two_class:
         labelled = labelled.withColumn("one_hot", one_hot("label", TWO_CLASSES, other_index=0))
     else:
         labelled = labelled.withColumn("one_hot", one_hot("label", THREE_CLASSES))
-    index = cut_lineage(text_ops.build_word_index(labelled, key, "normalized"), "word_index")
     encoded = text_ops.encode_words(labelled, key, "normalized", index, "ids")
     shuffled = seeded_positions(labelled.select(key), key, seed, "pos")
     split = positional_parts(shuffled, "pos", [0.85, 0.93], ["train", "validation", "test"])
@@ -326,17 +327,11 @@ def _write_sequence_tables(rows: DataFrame, index: DataFrame, key: str, out_dir:
 
 
 def product_sequence_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    kept = normalized_product(spark, data_dir).where(
-        F.col("normalized").isNotNull() & F.col("Score").isNotNull()
-    )
-    return build_sequences(kept, "Id", "Score", 10, two_class=False)
+    return build_sequences(normalized_product(spark, data_dir), "Id", "Score", 10, two_class=False)
 
 
 def hotel_sequence_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    kept = normalized_hotel(spark, data_dir).where(
-        F.col("normalized").isNotNull() & F.col("Reviewer_Score").isNotNull()
-    )
-    return build_sequences(kept, "review_id", "Reviewer_Score", 8, two_class=True)
+    return build_sequences(normalized_hotel(spark, data_dir), "review_id", "Reviewer_Score", 8, two_class=True)
 
 
 def product_review_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -74,9 +74,22 @@ def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     than a recompute of the whole chain, and values computed once (partition
     tags, random draws) stay fixed for every later reader.
     """
-    path = job_dir(df.sparkSession, name)
+    return write_and_read(df, step_dir(df.sparkSession, name))
+
+
+def step_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for files that only this run needs; see :func:`remove_step`."""
+    path = job_dir(spark, name)
     _STEPS.add(path)
-    return write_and_read(df, path)
+    return path
+
+
+def remove_step(spark: SparkSession, path: str) -> None:
+    """Delete a folder from :func:`step_dir`; any other is left alone."""
+    if path in _STEPS:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _STEPS.discard(path)
 
 
 def release(step: DataFrame) -> None:
@@ -89,9 +102,7 @@ def release(step: DataFrame) -> None:
         folder = file.rsplit("/", 1)[0]
         made = next((p for p in _STEPS if p.rsplit("/", 1)[1] == folder.rsplit("/", 1)[1]), None)
         if made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(made)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-            _STEPS.discard(made)
+            remove_step(spark, made)
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:

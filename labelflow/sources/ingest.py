@@ -25,6 +25,22 @@ BOOK_REVIEW_SCHEMA = T.StructType(
     ]
 )
 
+# The food-product review export.
+PRODUCT_REVIEW_SCHEMA = T.StructType(
+    [
+        T.StructField("Id", T.LongType()),
+        T.StructField("ProductId", T.StringType()),
+        T.StructField("UserId", T.StringType()),
+        T.StructField("ProfileName", T.StringType()),
+        T.StructField("HelpfulnessNumerator", T.LongType()),
+        T.StructField("HelpfulnessDenominator", T.LongType()),
+        T.StructField("Score", T.LongType()),
+        T.StructField("Time", T.LongType()),
+        T.StructField("Summary", T.StringType()),
+        T.StructField("Text", T.StringType()),
+    ]
+)
+
 LANDMARK_LABEL_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("landmark_id", T.LongType())]
 )
@@ -39,6 +55,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.schema(schema).csv(path)
 
 
+# Stands for null while a file is read.  Any text that a field may hold must differ from it.
+_NO_VALUE = "\x00no value\x00"
+
+
+def write_exact_csv(rows: DataFrame, path: str) -> None:
+    """CSV files with a header that :func:`read_exact_csv` reads back value for value: null
+    is an empty field, an empty text a pair of quotes, and quotes in a text are doubled."""
+    writer = rows.write.option("header", True).option("escape", '"').option("lineSep", "\n")
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """UTF-8 CSV files under ``path``, each with a header, with no value lost or changed.
+
+    An empty field is null and a pair of quotes an empty text.  Quoted texts may hold
+    commas, doubled quotes and line breaks; white space stays.  A header that differs from
+    ``schema``, or a record that doesn't fit it, is an error.  As a text may span lines, one
+    task reads a whole file, so a large export should be several files."""
+    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+    reader = reader.option("multiLine", True).option("lineSep", "\n").option("escape", '"').option("nullValue", _NO_VALUE)
+    return reader.option("maxColumns", len(schema.fields) + 1).csv(path)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Parquet, optionally read against an explicit schema (no inference)."""
     reader = spark.read

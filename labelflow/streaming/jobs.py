@@ -122,29 +122,33 @@ def review_scoring_stream(
     return spark.read.parquet(table).select("row_id", "label", "prediction")
 
 
-def _latest_version(spark: SparkSession, table: str) -> str | None:
-    """The newest complete version folder of a versioned table, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            best = v if best is None or v > best else best
-    return None if best is None else f"{table}/v={best}"
-
-
-def review_upsert_stream(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> DataFrame:
+def _bucket_folders(spark: SparkSession, table: str, before: int | None = None) -> dict[str, list[str]]:
+    """For each key bucket of a table its folders, the newest first.  Every batch writes the
+    buckets it changes below ``<table>/v=<batch>``; unfinished ones are skipped, and so are
+    batches from ``before`` on."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(table).getFileSystem(spark._jsc.hadoopConfiguration())
+    found: dict[str, list[str]] = {}
+    if not fs.exists(path(table)):
+        return found
+    versions = {int(s.getPath().getName()[2:]): s.getPath() for s in fs.listStatus(path(table)) if s.getPath().getName().startswith("v=")}
+    for version in sorted(versions, reverse=True):
+        if (before is None or version < before) and fs.exists(path(versions[version], "_SUCCESS")):
+            for status in fs.listStatus(versions[version]):
+                if status.isDirectory():
+                    found.setdefault(status.getPath().getName(), []).append(status.getPath().toString())
+    return found
+
+
+def review_upsert_stream(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None, buckets: int = 64) -> DataFrame:
     """Keep each reader's current review of each book as reviews arrive in any
     order.  Per key the stream's state holds the newest version (greatest
-    unixReviewTime, then row_id) and the number of distinct row_ids; each
-    micro-batch merges its changed keys into the table, writing the merged
-    table as a new version, so a replayed batch rewrites the same version."""
+    unixReviewTime, then row_id) and the number of distinct row_ids.
+
+    The table lies in ``buckets`` by the hash of the key.  A micro-batch merges its changed
+    keys into their buckets and writes only these anew; other buckets' files stay as they are.
+    It never reads what it or a later batch wrote, so a replay gives the same table.  Copies
+    that a newer one has replaced are deleted by the run that wrote them."""
     rows = read_arrivals(spark, source, BOOK_REVIEW_SCHEMA, max_files).dropDuplicates(["row_id"])
     newest = F.max(F.struct("unixReviewTime", "row_id", "overall", "reviewText"))
     state = rows.groupBy("reviewerID", "asin").agg(newest.alias("cur"), F.count(F.lit(1)).alias("versions"))
@@ -153,19 +157,25 @@ def review_upsert_stream(spark: SparkSession, source: str, out_dir: str, max_fil
         F.col("cur.reviewText").alias("reviewText"), F.col("cur.unixReviewTime").alias("unixReviewTime"),
         F.col("versions").cast("long").alias("versions"),
     )
-    table = f"{out_dir}/current"
+    table, written = f"{out_dir}/current", set()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        previous = _latest_version(session, table)
-        if previous is not None and previous.endswith(f"/v={batch_id}"):
-            return
-        merged = batch
-        if previous is not None:
-            kept = session.read.parquet(previous).join(batch.select("reviewerID", "asin"), ["reviewerID", "asin"], "left_anti")
-            merged = kept.unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        batch = batch.withColumn("bucket", F.pmod(F.xxhash64("reviewerID", "asin"), F.lit(buckets))).persist()
+        present = _bucket_folders(session, table, before=batch_id)
+        touched = [f"bucket={r['bucket']}" for r in batch.select("bucket").distinct().collect()]
+        merged = batch.drop("bucket")
+        if old := [present[b][0] for b in touched if b in present]:
+            merged = session.read.schema(merged.schema).parquet(*old).join(batch, ["reviewerID", "asin"], "left_anti").unionByName(merged)
+        merged = merged.withColumn("bucket", F.pmod(F.xxhash64("reviewerID", "asin"), F.lit(buckets)))
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={batch_id}")
+        batch.unpersist()
+        # A replay of this batch needs the newest copy from before it, and no older one.
+        for folder in (f for folders in present.values() for f in folders[1:] if f.split("/v=")[1].split("/")[0] in written):
+            path = session._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(session._jsc.hadoopConfiguration()).delete(path, True)
+        written.add(str(batch_id))
 
     _run(updates.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint")
-    latest = _latest_version(spark, table)
-    return spark.read.parquet(latest)
+    folders = [f[0] for f in _bucket_folders(spark, table).values()]
+    return spark.read.schema(updates.schema).parquet(*folders) if folders else spark.createDataFrame([], updates.schema)
