@@ -1,16 +1,17 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
-A line is normalised to its lower-case words.  Lines of which at most a fifth of the
-words differ have a run of three equal words, and from 16 words on a run of four (the
-pigeonhole principle).  So lines are compared when they share such a run.  Short lines
-are keyed by all their runs; longer ones, which share many, by the runs with the smallest
-hashes.  Every two lines with a common key are compared, by edit similarity, unless they
-are already in one group, and one occurrence of each connected group of lines stays.
+A line is normalised to its lower-case words.  Long words are rare, so five of them, chosen
+by their hashes, stand for each distinct line, and every pair of them is a key.  Two lines of
+fewer than 20 words with at most a fifth of them edited always share a key, longer ones nearly
+always, and unlike lines seldom do.  Lines with a common key are
+compared by edit similarity, unless they are already in one group, and one occurrence of each
+connected group of lines stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,49 +19,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.llm.components import connected_components
-from labelflow.llm.words import mix, slices, word_hashes
+from labelflow.llm.words import mix, sized_words, slices
 from labelflow.session import cut_lineage, release, row_key
 
 LEAST_WORDS = 5
 PERCENT = 80
-KEYS = 16
-# Lines up to the first length have keys of three words, from the second on of four.
-# Both hold between them, since a line of 18 words can match one of 15.
-LONGEST_OF_THREE, SHORTEST_OF_FOUR = 18, 16
-PAIRS_A_ROW = 100
+CHOSEN_WORDS = 5
+# Words from this length on are equally likely to be chosen; shorter ones follow by length.
+LONG_WORD = 8
+# Lines of a key that are paired by a join; those of larger keys are compared in blocks.
+FEW_LINES = 32
+BLOCK = 1024
+_WORDS = [f"word_{k}" for k in range(CHOSEN_WORDS)]
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
 
-def _runs(words: np.ndarray, start: np.ndarray, count: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Line numbers and hashes of each line's ``KEYS`` smallest distinct runs of ``width`` words."""
-    n = np.maximum(count - width + 1, 0)
-    line = np.repeat(np.arange(len(start)), n)
-    at = np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    factor = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
-    runs = mix(sum((words[at + j] * factor[j] for j in range(width)), np.zeros(len(at), np.uint64)) + np.uint64(width))
-    order = np.lexsort((runs, line))
-    line, runs = line[order], runs[order]
-    new = np.ones(len(line), bool)
-    new[1:] = (line[1:] != line[:-1]) | (runs[1:] != runs[:-1])
-    line, runs = line[new], runs[new]
-    held = np.arange(len(line)) - np.searchsorted(line, line) < KEYS
-    return line[held], runs[held]
-
-
-def _run_keys(words: np.ndarray, start: np.ndarray, count: np.ndarray) -> pa.ListArray:
-    """The keys of each line."""
-    parts = []
-    for width, of in ((3, count <= LONGEST_OF_THREE), (4, count >= SHORTEST_OF_FOUR)):
-        line, runs = _runs(words, start[of], count[of], width)
-        parts.append((np.flatnonzero(of)[line], runs))
-    # Two lines of five words can differ in the middle one, which leaves no run of three.
-    five = np.flatnonzero(count == 5)
-    around = sum((words[start[five] + j] * mix(np.array([9 + j], np.uint64)) for j in (0, 1, 3, 4)), np.zeros(len(five), np.uint64))
-    parts.append((five, mix(around)))
-    line, keys = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order = np.argsort(line, kind="stable")
-    offsets = np.searchsorted(line[order], np.arange(len(start) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64)))
+def _chosen_words(words: np.ndarray, sizes: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """For each line its ``CHOSEN_WORDS`` first distinct words, long ones first, then by hash: a
+    row for each place.  Lines with fewer repeat their first."""
+    order = np.minimum(sizes, LONG_WORD).astype(np.uint64) << np.uint64(60) | words >> np.uint64(4)
+    line, out = np.repeat(np.arange(len(start)), count), []
+    for _ in range(CHOSEN_WORDS):
+        out.append(np.maximum.reduceat(order, start))
+        order[order == out[-1][line]] = 0
+    return np.stack([np.where(x == 0, out[0], x) for x in out])
 
 
 def _word_codes(words: np.ndarray, start: np.ndarray) -> pa.StringArray:
@@ -73,22 +55,22 @@ def _word_codes(words: np.ndarray, start: np.ndarray) -> pa.StringArray:
 
 
 def line_keys(lines: list[bytes], least_words: int = LEAST_WORDS) -> tuple:
-    """Numbers of the lines with enough words, with their hash, word parities, keys and
-    word codes.
+    """Numbers of the lines with enough words, with their hash, word parities, chosen
+    words and word codes.
 
     The parities are 64 bits, each flipped by the words that fall on it.  One edit flips
     at most two, so lines that differ in more bits than that need no comparison."""
-    words, at = word_hashes([x.translate(_PUNCTUATION) for x in lines])
+    words, sizes, at = sized_words([x.translate(_PUNCTUATION) for x in lines])
     held = np.flatnonzero(np.diff(at) >= least_words)
     if not len(held):
-        return held, *(np.empty(0, np.uint64),) * 2, pa.array([], pa.list_(pa.int64())), pa.array([], pa.string())
+        return held, *(np.empty(0, np.uint64),) * 2, np.empty((CHOSEN_WORDS, 0), np.uint64), pa.array([], pa.string())
     count = np.diff(at)[held]
     start = np.cumsum(count) - count
     place = np.arange(count.sum()) - np.repeat(start, count)
-    words = words[np.repeat(at[held], count) + place]
+    words, sizes = (x[np.repeat(at[held], count) + place] for x in (words, sizes))
     line = mix(np.add.reduceat(mix(words + place.astype(np.uint64)), start))
     parity = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), start)
-    return held, line, parity, _run_keys(words, start, count), _word_codes(words, start)
+    return held, line, parity, _chosen_words(words, sizes, start, count), _word_codes(words, start)
 
 
 def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -98,16 +80,16 @@ def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for a, b in slices(texts):
                 lines = [(t or b"").split(b"\n") for t in texts[a:b]]
                 first = np.cumsum([0] + [len(x) for x in lines])
-                held, line, parity, keys, codes = line_keys([x for part in lines for x in part])
+                held, line, parity, chosen, codes = line_keys([x for part in lines for x in part])
                 row = np.searchsorted(first, held, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(c).take(pa.array(row + a)) for c in (0, 2)], pa.array((held - first[row]).astype(np.int32)),
-                     *[pa.array(x.view(np.int64)) for x in (line, parity)], keys, codes],
-                    ["id", "row", "at", "line", "parity", "keys", "codes"],
+                     *[pa.array(x.view(np.int64)) for x in (line, parity, *chosen)], codes],
+                    ["id", "row", "at", "line", "parity", *_WORDS, "codes"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col, row_key(id_col, text_col)).mapInArrow(read, f"id {kind}, row long, at int, line long, parity long, keys array<long>, codes string")
+    return docs.select(id_col, text_col, row_key(id_col, text_col)).mapInArrow(read, f"id {kind}, row long, at int, line long, parity long, {' long, '.join(_WORDS)} long, codes string")
 
 
 def _confirmed(pairs: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
@@ -118,71 +100,118 @@ def _confirmed(pairs: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
     return both.where(longer - shorter <= F.col("most")).where("levenshtein(c_a, c_b, most) >= 0").select("a", "b")
 
 
+def _near(pairs: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of lines whose lengths and parities allow them to be similar."""
+    most = F.floor(F.greatest("n", "n_2") * (100 - percent) / 100)
+    near = pairs.where(
+        (F.col("group") != F.col("group_2")) & (F.abs(F.col("n") - F.col("n_2")) <= most)
+        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_2"))) <= 2 * most)
+    )
+    return near.select(F.least("line", "line_2").alias("a"), F.greatest("line", "line_2").alias("b")).distinct()
+
+
+def _word_bits(codes: pa.StringArray) -> np.ndarray:
+    """For each line 512 bits, each flipped by the words that fall on it."""
+    words = np.frombuffer("".join(codes.to_pylist()).encode(), np.uint8).reshape(-1, 2).astype(np.int64)
+    size = np.array([len(x) for x in codes.to_pylist()])
+    bit = ((words[:, 0] & 31) << 6 | words[:, 1] & 63) % 512
+    flips = np.bincount(np.repeat(np.arange(len(size)), size) * 512 + bit, minlength=512 * len(size)) & 1
+    return np.packbits(flips.astype(bool).reshape(-1, 512), axis=1).view(np.uint64)
+
+
+def _near_in_blocks(placed: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
+    """:func:`_near` for all pairs of lines with a common key that are in different groups.
+
+    The lines of a key are dealt into blocks and each task compares two blocks, so a common
+    key takes more tasks, not larger ones, and only near pairs leave a task."""
+    blocks = placed.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    mine, other = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = placed.select("key", "line", "group").join(codes, "line").join(blocks, "key").withColumn("mine", mine)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumn("low", F.least("mine", other)).withColumn("high", F.greatest("mine", other))
+
+    def compare(table: pa.Table) -> pa.Table:
+        line, group, mine, low, high = (table.column(c).to_numpy() for c in ("line", "group", "mine", "low", "high"))
+        codes = table.column("codes").combine_chunks()
+        n, bits, found = np.array([len(x) for x in codes.to_pylist()]), _word_bits(codes), [np.empty((0, 2), np.int64)]
+        for k in np.flatnonzero(mine == low[0]):
+            rest = (group != group[k]) & ((mine == high[0]) if low[0] != high[0] else (line > line[k]))
+            most = np.maximum(n, n[k]) * (100 - percent) // 100
+            at = np.flatnonzero(rest & (np.abs(n - n[k]) <= most))
+            at = at[np.bitwise_count(bits[at] ^ bits[k]).sum(1) <= 2 * most[at]]
+            found.append(np.stack([np.minimum(line[at], line[k]), np.maximum(line[at], line[k])], 1))
+        a, b = np.concatenate(found).T
+        return pa.table({"a": a, "b": b})
+
+    return dealt.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def _groups(shared: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
     """``item`` and ``component`` of all lines that are similar to another one with a
     common key.  ``shared`` has ``key``, ``line``, ``parity`` and ``n``, its words.
 
-    At first, and while the lines of a key make many pairs, they are compared with two of
-    them only, others each time, which joins large groups of near copies in a few steps.  Then all
-    pairs that are still in different groups are compared."""
+    At first the lines of a key are compared with two of them only, which is every pair of
+    up to three lines.  While that links many lines it is done again with two others, as it
+    joins large groups of near copies in a few steps.  Then all pairs that are still in
+    different groups are compared."""
     groups = shared.sparkSession.createDataFrame([], "item long, component long")
-    salt, linked = 0, True
+    salt, last = 0, False
     while True:
         placed = shared.join(groups.withColumnRenamed("item", "line"), "line", "left")
         placed = placed.select("key", "line", "parity", "n", F.coalesce("component", "line").alias("group"))
-        apart = placed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("key")
-        placed = cut_lineage(placed.join(apart, "key", "left_semi"), "apart")
-        sizes = placed.groupBy("key", "group").count().groupBy("key").agg(F.sum("count").alias("n"), F.sum(F.col("count").cast("double") ** 2).alias("same"))
-        rows, pairs = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n").cast("double") ** 2 - F.col("same")) / 2), F.lit(0.0))).first()
+        open_keys = placed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("lines"))
+        open_keys = open_keys.where("x < y" if not salt else "x < y and lines > 3").select("key", "lines")
+        placed = cut_lineage(placed.join(open_keys, "key"), "apart")
+        rows = placed.count()
         if not rows:
             release(placed)
             return groups
-        last = not linked or (salt > 0 and pairs <= PAIRS_A_ROW * rows)
-        other = placed
-        if not last:
+        if last:
+            few = placed.where(F.col("lines") <= FEW_LINES)
+            near = few.join(few.select("key", *[F.col(c).alias(f"{c}_2") for c in ("line", "parity", "n", "group")]), "key")
+            near = _near(near, percent).union(_near_in_blocks(placed.where(F.col("lines") > FEW_LINES), codes, percent))
+        else:
             one = F.struct(F.xxhash64("line", "key", F.lit(salt)).alias("order"), "line", "parity", "n", "group")
             ends = placed.groupBy("key").agg(F.min(one).alias("low"), F.max(one).alias("high"))
-            other = ends.select("key", F.explode(F.array("low", "high")).alias("e")).select("key", "e.line", "e.parity", "e.n", "e.group")
-        other = other.toDF("key", "line_2", "parity_2", "n_2", "group_2")
-        most = F.floor(F.greatest("n", "n_2") * (100 - percent) / 100)
-        near = placed.join(other, "key").where(
-            (F.col("group") != F.col("group_2")) & (F.col("line") < F.col("line_2") if last else F.lit(True))
-            & (F.abs(F.col("n") - F.col("n_2")) <= most)
-            & (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_2"))) <= 2 * most)
-        )
-        near = cut_lineage(near.select(F.least("line", "line_2").alias("a"), F.greatest("line", "line_2").alias("b")).distinct(), "pairs")
+            ends = ends.select("key", F.explode(F.array("low", "high")).alias("e"))
+            near = _near(placed.join(ends.select("key", *[F.col(f"e.{c}").alias(f"{c}_2") for c in ("line", "parity", "n", "group")]), "key"), percent)
+        near = cut_lineage(near, "pairs")
         links = cut_lineage(_confirmed(near, codes, percent), "links")
-        linked = not links.isEmpty()
-        if linked:
+        found = links.count()
+        if found:
             groups = connected_components(groups.toDF("a", "b").union(links))
         for step in (placed, near):
             release(step)
         if last:
             return groups
-        salt += 1
+        salt, last = salt + 1, 10 * found < rows
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``row`` (the row's key) and ``at``, the line's number in its text from 0, of
     every occurrence but the first of each group of equal or similar lines."""
     seen = cut_lineage(_occurrences(docs, id_col, text_col), "occurrences")
-    first = cut_lineage(seen.groupBy("line").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count("*").alias("n")), "first")
-    keyed = seen.select("line", "parity", F.length("codes").alias("n"), F.explode("keys").alias("key"))
-    several = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
-    several = cut_lineage(several, "keys")
-    shared = cut_lineage(keyed.join(several, "key", "left_semi").distinct(), "shared")
+    alike = [F.any_value(c).alias(c) for c in ("parity", *_WORDS)]
+    lines = seen.withColumn("n", F.length("codes")).groupBy("line").agg(
+        F.min(F.struct("id", "row", "at")).alias("first"), F.count("*").alias("copies"), F.any_value("n").alias("n"), *alike
+    )
+    lines = cut_lineage(lines, "lines")
+    pairs = F.array_distinct(F.array(*[F.xxhash64(*pair) for pair in combinations(_WORDS, 2)]))
+    keyed = lines.select("line", "parity", "n", F.explode(pairs).alias("key"))
+    several = cut_lineage(keyed.groupBy("key").count().where("count > 1").select("key"), "keys")
+    shared = cut_lineage(keyed.join(several, "key", "left_semi"), "shared")
     wanted = shared.select("line").distinct()
     codes = cut_lineage(seen.select("line", "codes").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "codes")
     groups = _groups(shared, codes, percent)
 
-    grouped = first.join(groups.withColumnRenamed("item", "line"), "line", "left").where("n > 1 or component is not null")
+    grouped = lines.join(groups.withColumnRenamed("item", "line"), "line", "left").where("copies > 1 or component is not null")
     grouped = grouped.select("line", "first", F.coalesce("component", "line").alias("group"))
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"))
     kept = grouped.join(kept, "group").select("line", "kept")
     here = F.struct("id", "row", "at")
     gone = seen.select("id", "row", "at", "line").join(kept, "line").where(~here.eqNullSafe(F.col("kept"))).select("id", "row", "at")
     gone = cut_lineage(gone, "gone")
-    for step in (seen, first, several, shared, codes):
+    for step in (seen, lines, several, shared, codes):
         release(step)
     return gone
 

@@ -65,9 +65,9 @@ def size_slices(sizes: Sequence[int], most: int = BATCH_BYTES) -> Iterator[tuple
         yield start, len(sizes)
 
 
-def word_hashes(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of words before each text (one
-    more entry than texts)."""
+def sized_words(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and lengths in bytes of all words in order, and the number of words before
+    each text (one more entry than texts)."""
     joined = b"\n".join([t or b"" for t in texts]).lower() + b"\n"
     data = np.frombuffer(joined, np.uint8)
     word = ~_IS_SPACE[data]
@@ -76,7 +76,13 @@ def word_hashes(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     total = running_hash(data)
     hashes = mix((total[end] - total[start]) * powers(len(data) + 1)[1][start])
     firsts = np.cumsum([0] + [len(t or b"") + 1 for t in texts])
-    return hashes, np.searchsorted(start, firsts)
+    return hashes, end - start, np.searchsorted(start, firsts)
+
+
+def word_hashes(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`sized_words` without the lengths."""
+    hashes, _, at = sized_words(texts)
+    return hashes, at
 
 
 def shingle_sets(texts: Sequence[bytes | None], width: int) -> list[np.ndarray]:

@@ -3,10 +3,12 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
 import corpus_pipeline
+from labelflow.llm import lines as lines_module
 from labelflow.llm.components import connected_components
 from labelflow.llm.lines import _confirmed, line_keys, remove_repeated_lines
 from labelflow.llm.neardup import REGISTERS, estimated_similarity, near_duplicates, sketch
@@ -105,11 +107,22 @@ def test_lines_at_the_least_similarity_share_a_key():
             changed = words.copy()
             changed[rng.choice(n, n // 5, replace=False)] = rng.integers(10**9, 2 * 10**9, n // 5)
             lines += [" ".join(map(str, x)).encode() for x in (words, changed)]
-        keys = [set(x) for x in line_keys(lines)[3].to_pylist()]
+        keys = [set(combinations(x, 2)) for x in line_keys(lines)[3].T.tolist()]
         found = sum(bool(a & b) for a, b in zip(keys[::2], keys[1::2], strict=True))
         assert found == 1000 if n < 20 else found >= 950, (n, found)
 
 
+def test_all_lines_of_a_common_key_are_compared(spark, monkeypatch):
+    """Lines that share their longest words and differ in the others, and a few pairs among them."""
+    monkeypatch.setattr(lines_module, "BLOCK", 40)
+    rng = np.random.default_rng(6)
+    common = " ".join(f"commonword{k}" for k in range(5))
+    texts = [f"{common} " + " ".join(f"{x:x}" for x in rng.integers(10**6, size=20)) for _ in range(150)]
+    texts += [texts[k].rsplit(" ", 3)[0] + " a b c" for k in (3, 70, 149)]
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in got.where("n_removed_lines > 0").collect()} == {150, 151, 152}
+
+
 def test_fuzzy_lines_equal_brute_force(spark):
     """Pairs at the least similarity, and many lines that share a key and differ."""
     rng = np.random.default_rng(4)
