@@ -21,7 +21,8 @@ from labelflow.session import cut_lineage
 BUCKETS = 8192
 TEXT_WEIGHT = 60
 PRIOR_PAGES = 5.0
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+# What is never closed hides the rest of the page, so each page is read once, however broken.
+_HIDDEN = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*(?:>|\Z)", re.S | re.I)
 _DECLARED = r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})"
 
 

@@ -16,28 +16,31 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.llm.words import size_slices
 from labelflow.operators.numbering import rank_within_groups
 from labelflow.session import cut_lineage, release
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that ignores case and never joins text across
     white space, nor a letter or digit with the comma or full stop after it.  So each
-    distinct word is encoded once, and its ids are kept as little-endian bytes."""
+    distinct word is encoded once, and its ids are kept as little-endian bytes.  Texts that
+    hold one of the tokenizer's special tokens are encoded as a whole."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
@@ -49,7 +52,10 @@ class WordEncoder:
         known.update((w, known[w[:-1]] + known[w[-1:]]) for w in closed)
 
     def ids(self, text: str | None) -> bytes:
-        words = (text or "").encode().lower().split()
+        lower = (text or "").encode().lower()
+        if any(token in lower for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        words = lower.split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
@@ -70,20 +76,22 @@ def token_pieces(
         encoder = WordEncoder(tokenizer_file)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            out, parts = [], []
-            for row, text in enumerate(batch.column(1)):
-                ids = encoder.ids(text.as_py()) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * most)):
-                    part = ids[at : at + 4 * most]
-                    out.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                    parts.append(part)
-            rows, piece, start, length, crc = np.array(out, np.int64).reshape(-1, 5).T
-            offsets = np.append(0, np.cumsum(length)).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4")))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc)), ids],
-                [id_col, "piece", "start", "length", "ids_crc32", "ids"],
-            )
+            sizes = pc.binary_length(batch.column(1)).fill_null(0).to_pylist()
+            for a, b in size_slices(sizes):
+                out, parts = [], []
+                for row in range(a, b):
+                    ids = encoder.ids(batch.column(1)[row].as_py()) + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * most)):
+                        part = ids[at : at + 4 * most]
+                        out.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                        parts.append(part)
+                rows, piece, start, length, crc = np.array(out, np.int64).reshape(-1, 5).T
+                offsets = np.append(0, np.cumsum(length)).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc)), ids],
+                    [id_col, "piece", "start", "length", "ids_crc32", "ids"],
+                )
 
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
 

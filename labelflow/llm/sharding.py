@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelflow.operators.numbering import cumulative_sums
-from labelflow.session import cut_lineage
 
 ROW_OVERHEAD = 16
 
@@ -74,16 +73,13 @@ def rebalance(
     differs from its capacity by about half a small row per block.  Only shard sizes
     and blocks, whose number depends on the shard counts, reach the driver.
     """
-    rows = cut_lineage(
-        docs.select(
-            F.col(id_col),
-            F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
-            (F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_OVERHEAD).cast("long").alias("size"),
-            F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_crc32"),
-            old_shard.cast("int").alias("old_shard"),
-            F.lit(1).cast("long").alias("nth"),
-        ),
-        "sizes",
+    rows = docs.select(
+        F.col(id_col),
+        F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
+        (F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_OVERHEAD).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_crc32"),
+        old_shard.cast("int").alias("old_shard"),
+        F.lit(1).cast("long").alias("nth"),
     )
     sizes = [0] * n_old
     for shard, size in rows.groupBy("old_shard").agg(F.sum("size")).collect():
@@ -112,7 +108,7 @@ def rebalance(
 
 def rewrite_affected(placed: DataFrame, path: str) -> DataFrame:
     """Write the new files of every shard that gains or loses rows under
-    ``path/shard=<n>``, in the order of their slots, and return the rows of all shards:
+    ``path/shard=<n>``, each file in the order of its slots, and return the rows of all shards:
     ``row``, ``old_shard``, ``slot``, ``shard`` and ``rewritten``.
 
     ``placed`` comes from :func:`rebalance`.  Rows of the written shards are read back
@@ -122,7 +118,8 @@ def rewrite_affected(placed: DataFrame, path: str) -> DataFrame:
     moved = placed.where("shard != old_shard")
     touched = [r[0] for r in moved.select("shard").union(moved.select("old_shard")).distinct().collect()]
     rows = placed.select("row", "old_shard", F.col("slot").cast("long").alias("slot"), "shard")
-    new = rows.where(F.col("shard").isin(touched)).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    # The rows of a block already lie together, so they are written from where they are.
+    new = rows.where(F.col("shard").isin(touched)).sortWithinPartitions("shard", "slot")
     new.write.partitionBy("shard").parquet(path)
     written = placed.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns, F.lit(True).alias("rewritten"))
     return written.union(rows.where(~F.col("shard").isin(touched)).withColumn("rewritten", F.lit(False)))

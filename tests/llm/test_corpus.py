@@ -2,11 +2,13 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from labelflow.llm import language, leaks, packing, quality, rules, sharding, wrappers
 
@@ -150,3 +152,17 @@ def test_copies_of_one_page_keep_their_text(spark):
     rows = [(k, f"http://c.example/{k}", page) for k in range(5)]
     got = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in got] == ["A title\nThe only story"] * 5
+
+
+def test_special_tokens_get_their_own_ids():
+    plain, encoder = Tokenizer.from_file(TOKENIZER), packing.WordEncoder(TOKENIZER)
+    for text in ("one <|endoftext|> two", "a<|endoftext|>b", "<|EndOfText|> three", "<|startoftext|>", "< |endoftext| >", "plain, text."):
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("broken", ["<!--", "<script ", "<div", "<div>x"])
+def test_broken_pages_are_read_once(broken):
+    page, began = f"one &lt; two {broken * (10**6 // len(broken))}", time.perf_counter()
+    assert language._HIDDEN.sub(" ", page).startswith("one &lt; two")
+    assert time.perf_counter() - began < 1
+    assert language._HIDDEN.sub("", "a < b <b>c</b> <!-- x > y --> d") == "a < b c  d"
