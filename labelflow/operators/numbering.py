@@ -113,8 +113,20 @@ def cumulative_sums(
     partitions; each partition sums its own part and adds the totals of the
     group's earlier partitions."""
     group_cols = list(group_cols)
-    order = _cols(order_cols)
-    tagged = _ranged_and_tagged(df, [*group_cols, *order], num_partitions)
+    tagged = _ranged_and_tagged(df, [*group_cols, *_cols(order_cols)], num_partitions)
+    return running_sums(tagged, group_cols, value_cols, suffix).drop(_PID, _IDX)
+
+
+def in_order(df: DataFrame, order_cols: Sequence, num_partitions: int | None = None) -> DataFrame:
+    """``df`` stored in the order of ``order_cols``, with each row's place: ``_lf_pid``, the
+    partition, and ``_lf_idx``, its number there.  Sums over few columns (see
+    :func:`running_sums`) then tell about whole rows by their places, without moving them."""
+    return _ranged_and_tagged(df, order_cols, num_partitions)
+
+
+def running_sums(tagged: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str], suffix: str = "_cum") -> DataFrame:
+    """:func:`cumulative_sums` of rows that :func:`in_order` has placed by group, then order."""
+    group_cols = list(group_cols)
     totals = tagged.groupBy(_PID, *group_cols).agg(
         *[F.sum(v).alias(f"_lf_t_{v}") for v in value_cols]
     )
@@ -135,6 +147,4 @@ def cumulative_sums(
     out = out.join(offsets, [_PID, *group_cols], "left")
     for v in value_cols:
         out = out.withColumn(f"{v}{suffix}", F.col(f"_lf_w_{v}") + F.col(f"_lf_o_{v}"))
-    return out.drop(
-        _PID, _IDX, *[f"_lf_w_{v}" for v in value_cols], *[f"_lf_o_{v}" for v in value_cols]
-    )
+    return out.drop(*[f"_lf_w_{v}" for v in value_cols], *[f"_lf_o_{v}" for v in value_cols])
