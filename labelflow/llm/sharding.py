@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelflow.operators.numbering import cumulative_sums
+from labelflow.operators.numbering import in_order, running_sums
 
 ROW_OVERHEAD = 16
 
@@ -92,17 +92,18 @@ def rebalance(
         upto[i] += n
     spark = docs.sparkSession
     table = spark.createDataFrame(blocks, "old_shard int, shard int, low long, high long")
-    ordered = cumulative_sums(
-        rows, ["old_shard"], [F.desc("size"), F.col(id_col), F.col("text_crc32")], ["size", "nth"]
-    )
+    stored = in_order(rows, ["old_shard", F.desc("size"), F.col(id_col), F.col("text_crc32")])
+    ordered = running_sums(stored.select("_lf_pid", "_lf_idx", "old_shard", "size", "nth"), ["old_shard"], ["size", "nth"])
     middle = F.col("size_cum") - F.expr("size div 2") - 1
     placed = ordered.join(F.broadcast(table), "old_shard").where((middle >= F.col("low")) & (middle < F.col("high")))
-    # One row for each block: where it starts in its old shard, and in its new one.
-    first = placed.groupBy("old_shard", "shard").agg(F.min("nth_cum").alias("first"), F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("old_shard").rowsBetween(Window.unboundedPreceding, -1)
-    first = first.select("old_shard", "shard", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return placed.join(F.broadcast(first), ["old_shard", "shard"]).select(
-        id_col, "row", "size", "text_crc32", "old_shard", "shard", (F.col("base") + F.col("nth_cum") - F.col("first")).alias("slot")
+    # Each block is a stretch of stored rows in one or more partitions: there are at most as
+    # many stretches as blocks and partitions, and only they meet the whole rows.
+    stretch = placed.groupBy("old_shard", "shard", "_lf_pid").agg(F.min("_lf_idx").alias("from"), F.max("_lf_idx").alias("to"), F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("old_shard", "_lf_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stretch = stretch.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("old_shard", "n")
+    inside = (F.col("_lf_idx") >= F.col("from")) & (F.col("_lf_idx") <= F.col("to"))
+    return stored.join(F.broadcast(stretch.withColumnRenamed("_lf_pid", "_pid")), (F.col("_lf_pid") == F.col("_pid")) & inside).select(
+        id_col, "row", "size", "text_crc32", "old_shard", "shard", (F.col("base") + F.col("_lf_idx") - F.col("from")).alias("slot")
     )
 
 
