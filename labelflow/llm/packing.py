@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.llm.words import size_slices
-from labelflow.operators.numbering import rank_within_groups
+from labelflow.operators.numbering import dense_number
 from labelflow.session import cut_lineage, release
 
 SEQUENCE_TOKENS = 2048
@@ -192,11 +192,12 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS, order: tuple[str, ...]
     to ``most``.  The driver sees one count for each length.  Repeated rows get places
     of their own; an empty table stays empty."""
     pieces = cut_lineage(pieces, "lengths")
-    ranked = cut_lineage(rank_within_groups(pieces, ["length"], list(order), out="nth"), "pieces")
-    release(pieces)
+    ranked = dense_number(pieces, ["length", *order], "nth", 0)
     counts = np.zeros(most + 1, np.int64)
-    for n, c in ranked.groupBy("length").count().collect():
+    for n, c in pieces.groupBy("length").count().collect():
         counts[n] = c
+    release(pieces)
+    first = np.cumsum(counts) - counts
     segments = _segments(packing_plan(counts), most)
     places = ranked.sparkSession.sparkContext.broadcast(segments)
     names = [c for c in ranked.columns if c != "nth"]
@@ -206,8 +207,9 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS, order: tuple[str, ...]
         key = (table[:, 0] << 48) + table[:, 1]
         for batch in batches:
             length, nth = (batch.column(c).to_numpy() for c in ("length", "nth"))
-            at = table[np.searchsorted(key, (length << 48) + nth - 1, "right") - 1]
-            q = nth - 1 - at[:, 1]
+            nth = nth - first[length]
+            at = table[np.searchsorted(key, (length << 48) + nth, "right") - 1]
+            q = nth - at[:, 1]
             columns = [batch.column(c) for c in names]
             columns += [pa.array(at[:, 2] + q // at[:, 4]), pa.array(at[:, 3] + q % at[:, 4] * length)]
             yield pa.RecordBatch.from_arrays(columns, [*names, "sequence_id", "offset"])
