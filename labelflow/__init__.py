@@ -4,8 +4,8 @@ text, image and embedding tables with Spark DataFrames.
 Every operator is a function ``f(df, ...) -> DataFrame`` built from Spark SQL
 expressions, so Catalyst can push filters and projections down to the scan and
 whole-stage codegen runs the hot path in the JVM.  Python runs on executors only
-where Spark has no built-in (image decoding and warping, one hash per distinct
-term, batched network inference), always over Arrow batches.
+where Spark has no built-in (image decoding and warping, matrix products over
+vectors), always over Arrow batches.
 """
 
 __version__ = "0.1.0"
