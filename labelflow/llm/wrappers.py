@@ -1,19 +1,23 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
-A page is a stream of tags and text slots.  Runs of the same slot fold into one
-repeated slot, and the streams of a host are aligned with each other: where they
-differ, the slots become optional.  The result is a union-free regular expression, the
-host's wrapper.  Its slots tell where the article is, and which texts stay the same on
-page after page and so belong to the template.
+A page is a stream of text slots, each named by the elements around it.  Runs of the
+same slot fold into one repeated slot, and the streams of a host are aligned with each
+other: where they differ, the slots become optional.  The result is a union-free regular
+expression, the host's wrapper.  Every page is then matched with its host's wrapper.
+Slots in an article element are its main text; on pages without one, it is the slots
+whose text is not the same on most pages of the host.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import reduce
-from html.parser import HTMLParser
+from hashlib import blake2b
+from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -25,87 +29,138 @@ from labelflow.session import cut_lineage
 SALTS = 32
 TEMPLATE_PAGES = 3
 
+# Each alternative also ends at the end of the page, so broken pages are read once.
+_INSIDE_TAG = r"""(?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+(?:>|\Z)"""
+_TOKEN = re.compile(
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?P<raw>script|style)\b{_INSIDE_TAG}.*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)"
+    rf"|</(?P<end>[a-z][^\s/>]*)[^>]*(?:>|\Z)|<(?P<start>[a-z][^\s/>]*)(?P<named>{_INSIDE_TAG})"
+    r"|<[!?/][^>]*(?:>|\Z)|(?P<text>[^<]+|<)",
+    re.S | re.I,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr br img".split())
 _PARAGRAPH = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th option".split())
-_DROPPED = set("head title script style noscript template iframe svg nav aside footer form button select textarea dialog menu object canvas".split())
-_DROPPED_ROLES = set("navigation banner contentinfo complementary search dialog alert form menu".split())
-_DROPPED_NAMES = re.compile(
-    r"(?<![a-z])(nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|site-?header|page-?header|ads?|adverts?|advertisement|banner|"
-    r"sponsor(ed)?|promo|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|"
-    r"comments?|disqus|repl(y|ies)|login|signup|search|pagination|pager|widget)(?![a-z])"
+_SIDE = set("head title noscript template iframe svg nav aside footer form button select textarea dialog menu object canvas".split())
+_SIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert form menu".split())
+# A class or id marks a side element if it consists of these words, alone or with the general ones.
+_SIDE_NAMES = set(
+    "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead siteheader pageheader ad ads advert adverts advertisement banner "
+    "sponsor sponsored promo cookie cookies consent gdpr notice popup modal newsletter subscribe share sharing social related recommended "
+    "comment comments disqus reply replies login signup search pagination pager widget".split()
+)
+_GENERAL_NAMES = set(
+    "site page main top bottom left right box bar block list container wrapper section area slot unit inner outer item text post user reader form".split()
 )
 
 
-class _Slots(HTMLParser):
-    """Text blocks of a page with the path of open elements around each."""
+class _Element(NamedTuple):
+    tag: str
+    path: str  # names the elements down to this one
+    inside: bool  # in an article
+    side: int  # number of the innermost menu, advert or the like since the article began, or -1
+    before: int  # the same for the elements around the article
+
+
+def _is_side_name(name: str) -> bool:
+    words = {w for w in re.split(r"[\W\d_]+", name) if w}
+    if words in ({"site", "header"}, {"page", "header"}):
+        return True
+    return bool(words & _SIDE_NAMES) and words <= _SIDE_NAMES | _GENERAL_NAMES
+
 
-    def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, label, dropped
-        self.blocks: list[tuple[str, str, bool]] = []  # path, text, dropped
+class _Page:
+    """Reads a page in one pass; the work for each tag does not grow with the page."""
+
+    def __init__(self) -> None:
+        self.open = [_Element("", "", False, -1, -1)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in ``open``
+        self.solid = [0]  # places of the elements that are not inline
+        self.sides: list[list[int]] = []  # for each side element, the one around it and whether an end tag closed it
+        self.blocks: list[tuple[str, str, _Element]] = []
         self.text: list[str] = []
-        self.seen_article = False
-        self.feed(html)
-        self.close()
-        self._end_block()
 
-    def _end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
+    def end_block(self) -> None:
+        text = " ".join(unescape("".join(self.text)).split())
         if text:
-            path = "/".join(label for tag, label, _ in self.open if tag not in _INLINE)
-            self.blocks.append((path, text, any(dropped for *_, dropped in self.open)))
+            self.blocks.append((self.open[self.solid[-1]].path, text, self.open[-1]))
         self.text = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def close(self, place: int) -> None:
+        for element in reversed(self.open[place:]):
+            self.places[element.tag].pop()
+        while self.solid[-1] >= place:
+            self.solid.pop()
+        del self.open[place:]
+
+    def start(self, tag: str, named: str) -> None:
         if tag == "br":
             self.text.append(" ")
         if tag not in _INLINE:
-            self._end_block()
+            self.end_block()
         if tag in _VOID:
             return
-        if tag in _PARAGRAPH or (tag not in _INLINE and self.open and self.open[-1][0] in _INLINE):
-            self._leave_paragraph(tag)
-        named = dict(attrs)
-        names = f"{named.get('class') or ''} {named.get('id') or ''}".strip().lower()
-        inside = any(t in ("article", "main") for t, *_ in self.open)
-        dropped = (
-            tag in _DROPPED or (tag == "header" and not inside) or (named.get("role") or "").lower() in _DROPPED_ROLES
-            or "hidden" in named or (tag not in ("html", "body") and bool(_DROPPED_NAMES.search(names)))
-        )
-        if tag in ("article", "main") and not dropped:
-            if not self.seen_article:  # whatever was left open before the article has ended
-                self.open = [x for x in self.open if not x[2]]
-            self.seen_article = True
-        self.open.append((tag, f"{tag}.{names.split()[0]}" if names else tag, dropped))
-
-    def _leave_paragraph(self, tag: str) -> None:
-        """A new paragraph ends an open one, with the inline elements left open in it."""
-        for k in range(len(self.open) - 1, -1, -1):
-            name = self.open[k][0]
-            if name in _PARAGRAPH and (name == tag or name[0] in "ph"):
-                del self.open[k:]
-                return
-            if name not in _INLINE:
-                return
-
-    def handle_endtag(self, tag: str) -> None:
+        if tag in _PARAGRAPH or tag not in _INLINE:
+            # A new paragraph ends an open one, with the inline elements left open in it.
+            last = self.open[self.solid[-1]].tag
+            if last in _PARAGRAPH and (tag in _PARAGRAPH or len(self.open) - 1 > self.solid[-1]) and (last == tag or last[0] in "ph"):
+                self.close(self.solid[-1])
+        around = self.open[-1]
+        values = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(named)} if len(named) > 1 else {}
+        names = f"{values.get('class', '')} {values.get('id', '')}".lower().split()
+        inside, side, before = around.inside, around.side, around.before
+        if tag in ("article", "main") and not inside:
+            inside, side, before = True, -1, side
+        if (
+            tag in _SIDE or (tag == "header" and not inside) or values.get("role", "").lower() in _SIDE_ROLES
+            or "hidden" in values or (tag not in ("html", "body") and any(map(_is_side_name, names)))
+        ):
+            self.sides.append([side if side >= 0 else before, False])
+            side = len(self.sides) - 1
+        path = around.path
         if tag not in _INLINE:
-            self._end_block()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
-            if tag in _INLINE and self.open[k][0] not in _INLINE:
-                return
+            path = blake2b(f"{path}/{tag}.{names[0] if names else ''}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+            self.solid.append(len(self.open))
+        self.places[tag].append(len(self.open))
+        self.open.append(_Element(tag, path, inside, side, before))
 
-    def handle_data(self, data: str) -> None:
-        self.text.append(data)
+    def end(self, tag: str) -> None:
+        if tag not in _INLINE:
+            self.end_block()
+        if not self.places.get(tag):
+            return
+        place = self.places[tag][-1]
+        if tag in _INLINE and self.solid[-1] > place:
+            return
+        closed, around = self.open[place], self.open[place - 1]
+        if closed.side >= 0 and closed.side != around.side:
+            self.sides[closed.side][1] = True
+        self.close(place)
 
 
 def text_blocks(html: str | None) -> list[tuple[str, str, bool]]:
-    """``(path, text, dropped)`` for each block of text, in page order."""
-    return _Slots(html or "").blocks
+    """``(path, text, whether in an article)`` for each block outside menus, adverts and the like.
+
+    An article in a side element that is closed after it is a teaser, unless it is longer
+    than the rest of the page.  A side element that is never closed ended before the article.
+    """
+    page = _Page()
+    for token in _TOKEN.finditer(html or ""):
+        if token["text"]:
+            page.text.append(token["text"])
+        elif token["start"]:
+            page.start(token["start"].lower(), token["named"])
+        elif token["end"]:
+            page.end(token["end"].lower())
+    page.end_block()
+    closed: list[bool] = []
+    for around, ended in page.sides:
+        closed.append(bool(ended) or (around >= 0 and closed[around]))
+    kept = [(path, text, e.inside, e.before >= 0 and closed[e.before]) for path, text, e in page.blocks if e.side < 0]
+    teasers = sum(len(text) for _, text, _, teaser in kept if teaser)
+    with_teasers = 2 * teasers > sum(len(text) for _, text, *_ in kept)
+    return [(path, text, inside) for path, text, inside, teaser in kept if with_teasers or not teaser]
 
 
 def fold(paths: Iterable[str]) -> list[str]:
@@ -133,6 +188,12 @@ def align(a: list[str], b: list[str]) -> list[str]:
     return out
 
 
+def match(slots: Iterable[str], wrapper: Iterable[str]) -> list[int]:
+    """The place in the wrapper of each slot of a stream that the wrapper was inferred from."""
+    places = enumerate(s.rstrip("+?") for s in wrapper)
+    return [next(k for k, s in places if s == slot.rstrip("+")) for slot in slots]
+
+
 def infer_wrappers(streams: DataFrame) -> DataFrame:
     """``host`` and ``wrapper`` from rows of ``host`` and ``slots``.
 
@@ -149,51 +210,84 @@ def infer_wrappers(streams: DataFrame) -> DataFrame:
     return parts.groupBy("host").applyInPandas(merge, "host string, slots array<string>").withColumnRenamed("slots", "wrapper")
 
 
+def match_layouts(streams: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """``host``, ``slots`` and ``places`` in the host's wrapper, for each distinct stream."""
+
+    def places(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [match(s, w) for s, w in zip(rows["slots"], rows["wrapper"], strict=True)]
+            yield rows[["host", "slots"]].assign(places=found)
+
+    layouts = streams.select("host", "slots").distinct().join(wrappers, "host")
+    return layouts.mapInPandas(places, "host string, slots array<string>, places array<int>")
+
+
+def template_texts(blocks: DataFrame, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
+    """``host``, ``place`` and ``hash`` of the texts that belong to a host's template.
+
+    ``blocks`` has those columns and ``page``, a hash of the page's content, so copies of
+    a page count once.  A text is template if at least ``min_pages`` pages have it in one
+    slot, and more than half of the pages that fill the slot.
+    """
+    filled = blocks.groupBy("host", "place").agg(F.countDistinct("page").alias("pages"))
+    texts = blocks.groupBy("host", "place", "hash").agg(F.countDistinct("page").alias("n")).where(F.col("n") >= min_pages)
+    return texts.join(filled, ["host", "place"]).where(2 * F.col("n") > F.col("pages")).select("host", "place", "hash")
+
+
 def main_text(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``url_col``, ``text`` and ``n_chars``.
 
-    The text has one line for each block of the article.  A null or empty page gives an
-    empty text.  Pages without a host form a group of their own.  On hosts whose
-    wrapper has no article element, every slot counts that is not marked as a menu,
-    advert or the like and whose text differs between pages.
+    The text has one line for each block of the main text.  A null or empty page gives an
+    empty text.  Pages without a host form a group of their own.  Repeated rows and
+    ids each keep their own text, and other columns are ignored.  On a host with fewer
+    than three different pages nothing tells template from text, so all slots count.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     types = pages.select(id_col, url_col).schema.simpleString()[7:-1]
+    strings = pa.list_(pa.string())
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = [[b for b in text_blocks(h) if not b[2]] for h in batch.column(3).to_pylist()]
+            slots, steps, article, rest = [], [], [], []
+            for html in batch.column(3).to_pylist():
+                blocks = text_blocks(html)
+                paths = [path for path, *_ in blocks]
+                held = [text for _, text, inside in blocks if inside]
+                slots.append(fold(paths))
+                step, numbers = -1, []
+                for k, path in enumerate(paths):
+                    step += k == 0 or path != paths[k - 1]
+                    numbers.append(step)
+                steps.append([n for n, (*_, inside) in zip(numbers, blocks, strict=True) if not inside])
+                rest.append([text for _, text, inside in blocks if not inside])
+                article.append("\n".join(held) if held else None)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array([[b[0] for b in x] for x in blocks], pa.list_(pa.string())),
-                 pa.array([[b[1] for b in x] for x in blocks], pa.list_(pa.string())),
-                 pa.array([fold(b[0] for b in x) for x in blocks], pa.list_(pa.string()))],
-                [id_col, url_col, "host", "paths", "texts", "slots"],
+                [*batch.columns[:3], pa.array(slots, strings), pa.array(steps, pa.list_(pa.int32())), pa.array(rest, strings), pa.array(article, pa.string())],
+                [id_col, url_col, "host", "slots", "steps", "rest", "article"],
             )
 
     read_pages = pages.select(id_col, url_col, host.alias("host"), html_col).mapInArrow(
-        read, f"{types}, host string, paths array<string>, texts array<string>, slots array<string>"
-    )
-    read_pages = cut_lineage(read_pages, "blocks")
-    in_article = lambda path: path.rlike(r"(^|/)(article|main)([./+?]|$)")
-    # Written first, so that Spark knows their size when it joins them with the texts.
-    wrappers = cut_lineage(infer_wrappers(read_pages), "wrappers").select("host", F.exists("wrapper", in_article).alias("has_article"))
-
-    # Hosts without an article element: texts that every page of the host repeats, while
-    # the pages differ elsewhere.  Copies of a page count as one.
-    plain = read_pages.join(wrappers.where("not has_article"), "host").select(
-        "host", F.xxhash64("paths", "texts").alias("page"), F.explode(F.arrays_zip("paths", "texts")).alias("b")
+        read, f"{types}, host string, slots array<string>, steps array<int>, rest array<string>, article string"
     )
-    same = plain.groupBy("host", "b.paths").agg(F.countDistinct("page").alias("n"), F.min("b.texts").alias("x"), F.max("b.texts").alias("y"))
-    same = same.where((F.col("n") >= TEMPLATE_PAGES) & (F.col("x") == F.col("y"))).groupBy("host").agg(F.collect_set("paths").alias("template"))
-    same = cut_lineage(same, "template")
-
-    joined = read_pages.join(wrappers, "host", "left").join(same, "host", "left")
-    template = F.coalesce("template", F.array().cast("array<string>"))
-    held = F.filter(
-        F.arrays_zip("paths", "texts"),
-        lambda b: F.when(F.col("has_article") & F.exists("paths", in_article), in_article(b["paths"])).otherwise(~F.array_contains(template, b["paths"])),
+    # The row numbers stay fixed because they are written.
+    read_pages = cut_lineage(read_pages.withColumn("row", F.monotonically_increasing_id()), "blocks")
+
+    streams = read_pages.where(F.size("slots") > 0)
+    layouts = match_layouts(streams, cut_lineage(infer_wrappers(streams), "wrappers"))
+    outside = (
+        read_pages.where(F.size("steps") > 0)
+        .select("row", "host", "slots", F.col("article").isNull().alias("loose"), F.xxhash64("article", "rest").alias("page"), F.posexplode(F.arrays_zip("steps", "rest")).alias("k", "b"))
+        .join(layouts, ["host", "slots"])
+        .select("row", "host", "loose", "page", "k", F.get("places", F.col("b.steps")).alias("place"), F.xxhash64("b.rest").alias("hash"), F.col("b.rest").alias("text"))
     )
-    text = F.array_join(F.transform(held, lambda b: b["texts"]), "\n")
-    return joined.select(id_col, url_col, text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    template = template_texts(outside).withColumn("known", F.lit(True))
+    plain = outside.where("loose").join(template, ["host", "place", "hash"], "left").where("known is null")
+    plain = plain.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("k", "text"))).alias("b"))
+    plain = plain.select("row", F.array_join("b.text", "\n").alias("plain"))
+
+    text = F.coalesce("article", "plain", F.lit(""))
+    without = read_pages.where("article is null").select("row", id_col, url_col, "article").join(plain, "row", "left")
+    found = read_pages.where("article is not null").select(id_col, url_col, F.col("article").alias("text")).unionAll(without.select(id_col, url_col, text.alias("text")))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
