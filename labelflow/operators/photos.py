@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelflow.operators.images import DECODED_SCHEMA, decode_images
 from labelflow.operators.labels import base_name, text_sorted_index
 from labelflow.session import cut_lineage, remove_step, step_dir
 from labelflow.sources.files import write_loose_files
@@ -83,6 +84,29 @@ def decoded_photos(files: DataFrame) -> DataFrame:
     return decoded.select("path", "height", "width", "n_channels", "data")
 
 
+def decode_by_content(files: DataFrame) -> DataFrame:
+    """JPEG, PNG and bitmap files of ``files`` as :func:`~labelflow.operators.images.decode_images`
+    returns them: three channels, blue first, and ``valid = false`` for a file without a complete image."""
+    start = F.hex(F.substring("content", 1, 4))
+    is_photo = F.coalesce(start.startswith("FFD8") | (start == "89504E47"), F.lit(False))
+
+    def three_channels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, PHOTOS_AT_ONCE):
+                batch = whole.slice(at, PHOTOS_AT_ONCE)
+                source = zip(*(batch.column(c).to_pylist() for c in ("data", "height", "width", "n_channels")), strict=True)
+                data = pa.array([_rgb(*image)[:, :, ::-1].tobytes() for image in source], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("path", "height", "width")), data], ["path", "height", "width", "data"])
+
+    photos = files.where(is_photo & (F.col("length") > 0))
+    found = decoded_photos(photos)
+    pixels = found.mapInArrow(three_channels, "path string, height int, width int, data binary")
+    pixels = pixels.select("path", "height", "width", F.lit(3).alias("n_channels"), "data", F.lit(True).alias("valid"))
+    # Without its content, a file counts as one that cannot be decoded.
+    broken = photos.select("path", F.lit(None).cast("binary").alias("content")).join(found.select("path"), "path", "left_anti")
+    return decode_images(files.where(~is_photo)).unionByName(pixels).unionByName(decode_images(broken)).to(DECODED_SCHEMA)
+
+
 def photo_set(files: DataFrame, size: int = 160) -> tuple[DataFrame, DataFrame]:
     """The photos of a set laid out as <split>/<class>/<file>, as training rows, and the
     ``path`` and ``length`` of the files without a complete image.

@@ -1,4 +1,4 @@
-"""Choosing a text model's regularisation by cross-validation on its training rows."""
+"""Choosing a model's regularisation on its training rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +69,22 @@ def cross_validated_f1(
     rows = [tuple(r) for r in by_value.collect()]
     best = max(rows, key=lambda r: (r[1], r[0]))
     return train.sparkSession.createDataFrame([(*r, r == best) for r in rows], "reg_param double, mean_f1 double, chosen boolean")
+
+
+def regularisation_by_loss(
+    train: DataFrame, classifier: LogisticRegression, values: Sequence[float], key: str, share: float = 0.2, seed=13
+) -> float:
+    """The strength in ``values`` with the lowest mean log loss on a ``share`` of the training rows.
+
+    Those rows are drawn by ``key`` and left out of the trial fits.  Of equal losses, and where no
+    row is drawn, the largest strength is taken.
+    """
+    label = classifier.getLabelCol()
+    drawn = train.withColumn("_checked", uniform_draw(f"{seed}-loss", key) < share)
+    loss = metrics.clipped_log_loss(vector_to_array("probability"), F.col(label).cast("int"))
+    losses = []
+    for value in sorted(values, reverse=True):
+        model = classifier.copy({classifier.regParam: value}).fit(drawn.where("not _checked"))
+        found = model.transform(drawn.where("_checked")).agg(F.avg(loss)).first()[0]
+        losses.append((float("inf") if found is None else found, value))
+    return min(losses, key=lambda x: x[0])[1]

@@ -12,7 +12,7 @@ from labelflow.functions.keys import uniform_draw_sql
 from labelflow.functions.paths import PETS_ROOT, image_tree
 from labelflow.operators import images as img
 from labelflow.operators.labels import base_name, name_label
-from labelflow.operators.photos import photo_set
+from labelflow.operators.photos import decode_by_content, photo_set
 from labelflow.operators.splits import draw_cutoffs, pages_per_class, quota_parts, sample_per_group, within_cutoff
 from labelflow.plans.landmarks import landmark_sample_subset
 from labelflow.session import job_dir, read_table
@@ -33,7 +33,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_decode_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty file decoded by its bytes; undecodable ones stay visible
     as invalid rows."""
-    return img.decode_images(_files(spark, data_dir))
+    return decode_by_content(_files(spark, data_dir))
 
 
 def image_preprocess(spark: SparkSession, data_dir: str, size: int = 160, mode: str = "unit") -> DataFrame:

@@ -6,9 +6,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from oracle import data_root
+from labelflow.operators import tuning
 from labelflow.plans import embeddings, evaluation, images, landmarks, reviews, sequences, training
 
 
@@ -228,3 +231,11 @@ def test_sequence_classifier_is_not_below_the_majority(spark, small, tmp_path):
         r = result[name]
         assert r["n_test"] == test.count()
         assert 0 <= r["accuracy"] <= 1 and r["accuracy"] >= majority - 0.02 and r["loss"] >= 0
+
+
+def test_regularisation_is_chosen_on_training_rows(spark):
+    """Made-up rows whose label is the feature's sign, so that the weakest strength fits best."""
+    rows = [(k, float(k % 2), Vectors.dense([1.0 if k % 2 else -1.0])) for k in range(100)]
+    train, lr = spark.createDataFrame(rows, ["id", "y", "features"]), LogisticRegression(labelCol="y")
+    assert tuning.regularisation_by_loss(train, lr, (1.0, 0.01, 0.3), "id") == 0.01
+    assert tuning.regularisation_by_loss(train, lr, (0.01, 1.0), "id", share=0.0) == 1.0

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labelflow.operators.photos import bilinear_resize, photo_set
+from labelflow.operators.photos import bilinear_resize, decode_by_content, photo_set
 from labelflow.plans import images
 from labelflow.sources.ingest import PRODUCT_REVIEW_SCHEMA, read_exact_csv, write_exact_csv
 
@@ -56,6 +56,18 @@ def test_photo_set_of_every_kind_of_file(spark):
     assert {r["path"].rsplit("/", 1)[1] for r in broken.collect()} == {"empty.jpg", "noise.jpg", "cut.png", "head.png"}
 
 
+def test_every_format_decodes_to_the_same_pixels(spark):
+    """The bitmap, PNG and grey files are made up for the test."""
+    rgb = np.random.default_rng(2).integers(0, 256, (3, 4, 3), dtype=np.uint8)
+    bgr = rgb[:, :, ::-1]
+    bitmap = struct.pack("<2sIHHI", b"BM", 54 + 36, 0, 0, 54) + struct.pack("<IiiHHIIiiII", 40, 4, 3, 1, 24, 0, 36, 0, 0, 0, 0) + bgr[::-1].tobytes()
+    contents = {"a.jpg": bitmap, "b": png(rgb, 2), "grey": png(rgb[:, :, :1], 0), "cut": png(rgb, 2)[:-20], "noise": b"xyz", "none": b""}
+    files = spark.createDataFrame([(n, len(c), c) for n, c in contents.items()], "path string, length long, content binary")
+    got = {r["path"]: tuple(r)[1:] for r in decode_by_content(files).collect()}
+    whole, failed = (3, 4, 3, bgr.tobytes(), True), (-1, -1, -1, b"", False)
+    assert got == {"a.jpg": whole, "b": whole, "grey": (3, 4, 3, rgb[:, :, :1].repeat(3, 2).tobytes(), True), "cut": failed, "noise": failed}
+
+
 def test_every_file_is_a_photo_or_reported(spark, sf001, tmp_path):
     photos = images.image_folder_dataset(spark, sf001, 20, str(tmp_path)).select("path", F.size("pixels").alias("n"), "class_index", "label")
     rows, broken = photos.collect(), spark.read.parquet(f"{tmp_path}/undecodable")
