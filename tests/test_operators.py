@@ -23,6 +23,7 @@ from labelflow.operators.splits import (
     quota_parts,
     stratified_parts,
 )
+from labelflow.plans import sequences
 from labelflow.plans.landmarks import VALID_ID
 
 
@@ -441,3 +442,13 @@ def test_punctuation_before_a_final_line_break_stays(spark):
 def test_id_that_ends_in_a_line_break_is_invalid(spark):
     df = spark.createDataFrame([("0123456789abcdef",), ("0123456789abcdef\n",)], "id string")
     assert df.where(F.col("id").rlike(VALID_ID)).count() == 1
+
+
+def test_normalised_reviews_keep_their_scores_without_a_join_of_the_reviews(spark, tmp_path):
+    reviews = [(1, 5.0, "Good", "dogs run"), (2, None, "Bad", "1st"), (3, 2.0, "Bad", None)]
+    spark.createDataFrame(reviews, "Id long, Score double, Summary string, Text string").write.parquet(f"{tmp_path}/product_reviews.parquet")
+    spark.createDataFrame([("dogs", "n", "dog")], "word string, pos string, lemma string").write.parquet(f"{tmp_path}/lemma_lexicon.parquet")
+    found = sequences.normalized_product(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {(1, 5.0, "good dog run"), (2, None, "bad"), (3, 2.0, None)}
+    # The lexicon is the only table that is looked up.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
