@@ -15,7 +15,7 @@ from labelflow.functions.keys import uniform_draw
 from labelflow.functions.text import clean_review_text, filter_words, pad_left
 from labelflow.functions.wordlists import SPARK_ENGLISH_STOP_WORDS_181
 from labelflow.operators import features, images, metrics, profile, text, vectors
-from labelflow.operators.models import polynomial_fit
+from labelflow.operators.models import in_small_parts, polynomial_fit
 from labelflow.operators.numbering import cumulative_sums, dense_number, rank_within_groups
 from labelflow.operators.splits import (
     batch_ids,
@@ -452,3 +452,9 @@ def test_normalised_reviews_keep_their_scores_without_a_join_of_the_reviews(spar
     assert {tuple(r) for r in found.collect()} == {(1, 5.0, "good dog run"), (2, None, "bad"), (3, 2.0, None)}
     # The lexicon is the only table that is looked up.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_training_rows_are_spread_over_small_partitions(spark):
+    rows = in_small_parts(spark.range(1000).coalesce(1), 100, "id")
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
