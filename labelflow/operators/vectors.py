@@ -10,10 +10,12 @@ the row count.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, Window
@@ -24,6 +26,9 @@ from labelflow.operators.numbering import dense_number
 # Probe vectors are shipped inside the plan, so one pass over the rows takes this many.
 PROBE_BLOCK = 1024
 
+# Vectors that are worked on at once, so that a wide batch is not held several times over.
+VECTORS_AT_ONCE = 256
+
 # Rows that are read to choose the cuts of the neighbour search.
 CUT_SAMPLE = 1024
 
@@ -75,6 +80,23 @@ def probe_scores(df: DataFrame, key: str, vec: str, probes: list[tuple[str, list
     )
 
 
+def mapped_slices(
+    batches: Iterable[pa.RecordBatch], function: Callable[[pd.Series], pd.Series], names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Batches of ``(key, vector)`` with ``function`` of the vectors, ``VECTORS_AT_ONCE`` at a time."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, VECTORS_AT_ONCE):
+            batch = whole.slice(at, VECTORS_AT_ONCE)
+            values = pa.Array.from_pandas(function(batch.column(1).to_pandas()), type=pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), values], names)
+
+
+def map_vectors(df: DataFrame, key: str, vec: str, function: Callable[[pd.Series], pd.Series], out: str) -> DataFrame:
+    """``key`` and ``function`` of the vectors as ``out``, a list of doubles for each row."""
+    schema = df.select(key, F.array(F.lit(0.0)).alias(out)).schema
+    return df.select(key, vec).mapInArrow(lambda batches: mapped_slices(batches, function, [key, out]), schema)
+
+
 def population_moments(df: DataFrame, vec: str) -> tuple[np.ndarray, np.ndarray, int]:
     """Per-dimension mean and population standard deviation, and the row count,
     from Spark ML's distributed summariser."""
@@ -93,14 +115,13 @@ def standardize(df: DataFrame, key: str, vec: str, out: str = "z") -> DataFrame:
     mean, sd, _ = population_moments(df, vec)
     safe = np.where(sd == 0, 1.0, sd)
 
-    @F.pandas_udf("array<double>")
     def z(vs: pd.Series) -> pd.Series:
         m, _ = _stack(vs)
         if m is None:
             return pd.Series([((np.asarray(v) - mean) / safe * (sd != 0)).tolist() for v in vs.values])
         return pd.Series(list((m - mean) / safe * (sd != 0)))
 
-    return df.select(key, z(vec).alias(out))
+    return map_vectors(df, key, vec, z, out)
 
 
 def covariance(df: DataFrame, vec: str) -> tuple[np.ndarray, np.ndarray]:
@@ -137,14 +158,13 @@ def principal_axes(df: DataFrame, vec: str, k: int) -> tuple[np.ndarray, np.ndar
 def project(df: DataFrame, key: str, vec: str, mean: np.ndarray, axes: np.ndarray, out: str = "proj") -> DataFrame:
     """Centred vectors projected on ``axes`` (one matrix product per batch)."""
 
-    @F.pandas_udf("array<double>")
     def proj(vs: pd.Series) -> pd.Series:
         m, _ = _stack(vs)
         if m is None:
             return pd.Series([((np.asarray(v, dtype=np.float64) - mean) @ axes).tolist() for v in vs.values])
         return pd.Series(list((m - mean) @ axes))
 
-    return df.select(key, proj(vec).alias(out))
+    return map_vectors(df, key, vec, proj, out)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:

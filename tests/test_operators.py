@@ -5,6 +5,7 @@ import struct
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, StopWordsRemover
@@ -454,6 +455,14 @@ def test_normalised_reviews_keep_their_scores_without_a_join_of_the_reviews(spar
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
+def test_vectors_are_mapped_a_few_at_a_time():
+    keys = pa.array(range(600))
+    batch = pa.record_batch([keys, pa.array([[float(i), 1.0] for i in range(600)])], ["k", "v"])
+    found = list(vectors.mapped_slices([batch], lambda v: v * 2, ["k", "out"]))
+    assert max(part.num_rows for part in found) == vectors.VECTORS_AT_ONCE
+    assert [v for part in found for v in part["out"].to_pylist()] == [[2.0 * i, 2.0] for i in range(600)]
+
+
 def test_training_rows_are_spread_over_small_partitions(spark):
     rows = in_small_parts(spark.range(1000).coalesce(1), 100, "id")
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
