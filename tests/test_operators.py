@@ -455,6 +455,13 @@ def test_normalised_reviews_keep_their_scores_without_a_join_of_the_reviews(spar
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
+def test_images_are_decoded_a_few_at_a_time():
+    files = pd.DataFrame({"path": [str(i) for i in range(200)], "content": [b"no image"] * 200})
+    found = list(images.decoded_slices([files]))
+    assert max(map(len, found)) == images.OUT_CHUNK
+    assert [p for part in found for p in part["path"]] == list(files["path"])
+
+
 def test_vectors_are_mapped_a_few_at_a_time():
     keys = pa.array(range(600))
     batch = pa.record_batch([keys, pa.array([[float(i), 1.0] for i in range(600)])], ["k", "v"])
