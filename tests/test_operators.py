@@ -470,6 +470,13 @@ def test_vectors_are_mapped_a_few_at_a_time():
     assert [v for part in found for v in part["out"].to_pylist()] == [[2.0 * i, 2.0] for i in range(600)]
 
 
+def test_terms_are_counted_without_a_shuffle(spark):
+    rows = [(1, ["b", "a", "b", "", None, None]), (2, []), (3, None), (4, ["a"])]
+    counts = features.term_counts(spark.createDataFrame(rows, "id int, words array<string>"), "id", "words")
+    assert {tuple(r) for r in counts.collect()} == {(1, "b", 2), (1, "a", 1), (1, "", 1), (1, None, 2), (4, "a", 1)}
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_training_rows_are_spread_over_small_partitions(spark):
     rows = in_small_parts(spark.range(1000).coalesce(1), 100, "id")
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
