@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from labelflow import session
 from labelflow.llm import language, leaks, packing, quality, rules, sharding, wrappers
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -71,6 +72,24 @@ def test_packed_sequences_round_trip(corpus, no_docs):
     assert packing.pack(packing.token_pieces(no_docs, TOKENIZER)).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR is not set")
+@pytest.mark.parametrize("broadcast_tasks", [0, packing.BROADCAST_TASKS])
+def test_pieces_of_several_tasks_are_written_once_and_share_no_place(spark, monkeypatch, broadcast_tasks):
+    written, write = [], session.write_and_read
+    monkeypatch.setattr(session, "write_and_read", lambda df, path: written.append(df.columns) or write(df, path))
+    monkeypatch.setattr(packing, "BROADCAST_TASKS", broadcast_tasks)
+    docs = spark.range(300, numPartitions=5).selectExpr("id as doc_id", "repeat('word ', cast(id % 7 * 400 as int)) as text")
+    got = packing.pack(packing.token_pieces(docs, TOKENIZER)).select("sequence_id", "offset", "length", "doc_id", "piece").collect()
+    assert sum("ids" in columns for columns in written) == 1
+    assert len({(r.doc_id, r.piece) for r in got}) == len(got) and sum(r.length for r in got) == sum(k % 7 * 400 + 1 for k in range(300))
+    sequences = defaultdict(list)
+    for r in got:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for held in sequences.values():
+        ends = np.cumsum([n for _, n in sorted(held)])
+        assert [o for o, _ in sorted(held)] == [0, *ends[:-1]] and ends[-1] <= 2048
+
+
 def test_transfers_move_as_little_as_possible():
     sizes, capacities = [90, 10, 0, 20], [30, 30, 30, 30]
     blocks = sharding.cheapest_transfers(sizes, capacities)
