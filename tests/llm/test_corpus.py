@@ -90,6 +90,30 @@ def test_pieces_of_several_tasks_are_written_once_and_share_no_place(spark, monk
         assert [o for o, _ in sorted(held)] == [0, *ends[:-1]] and ends[-1] <= 2048
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR is not set")
+def test_pieces_that_fill_a_sequence_are_not_moved(spark):
+    docs = spark.range(4, numPartitions=2).selectExpr("id as doc_id", "repeat('word ', 2047 + cast(id % 2 * 100 as int)) as text")
+    packed = packing.pack(packing.token_pieces(docs, TOKENIZER))
+    assert dict(packed.dtypes)["ids"] == "binary"
+    assert sorted(len(r.ids) for r in packed.collect()) == [200, 200, *[4096] * 4]  # two bytes a token
+    moved = packed.where("not full").count()
+    assert moved == 2 and sorted(len(r.tokens) for r in packing.sequences(packed).collect()) == [200, *[2048] * 4]
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR is not set")
+def test_sequences_go_on_from_one_batch_to_the_next(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SOME_PIECES", 2)
+    docs = spark.range(200, numPartitions=3).selectExpr("id as doc_id", "repeat('word ', cast(id % 9 * 90 as int)) as text")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        made = packing.sequences(packing.pack(packing.token_pieces(docs, TOKENIZER))).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert len({r.sequence_id for r in made}) == len(made) and sorted(p.doc_id for r in made for p in r.pieces) == list(range(200))
+    assert all(len(r.tokens) == sum(p.length for p in r.pieces) <= 2048 for r in made)
+
+
 def test_transfers_move_as_little_as_possible():
     sizes, capacities = [90, 10, 0, 20], [30, 30, 30, 30]
     blocks = sharding.cheapest_transfers(sizes, capacities)
@@ -175,8 +199,9 @@ def test_copies_of_one_page_keep_their_text(spark):
 
 def test_special_tokens_get_their_own_ids():
     plain, encoder = Tokenizer.from_file(TOKENIZER), packing.WordEncoder(TOKENIZER)
-    for text in ("one <|endoftext|> two", "a<|endoftext|>b", "<|EndOfText|> three", "<|startoftext|>", "< |endoftext| >", "plain, text."):
-        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    for text in ("one <|endoftext|> two", "a<|endoftext|>b", "<|EndOfText|> three", "<|startoftext|>", "< |endoftext| >", "plain, text.",
+                 "it's. o'n, Größe!? é... İ. İ, ΑΣ. ΑΣ 漢字, e\u0301. x÷. 3.5% a1b2;;'s 's. \u00a0a\u2003b\x1cc\x85d", " \x0b\f", "", None):
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("broken", ["<!--", "<script ", "<div", "<div>x"])
