@@ -123,6 +123,39 @@ def test_all_lines_of_a_common_key_are_compared(spark, monkeypatch):
     assert {r.doc_id for r in got.where("n_removed_lines > 0").collect()} == {150, 151, 152}
 
 
+def test_unlike_lines_of_a_common_key_do_not_leave_the_tasks(spark, monkeypatch):
+    """Lines of the same words in other orders share all keys and are not similar, but for two."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(rng.permutation([f"longword{k:02}" for k in range(20)])) for _ in range(150)]
+    texts.append(texts[7] + " end")
+    sizes, confirmed = [], lines_module._confirmed
+    monkeypatch.setattr(lines_module, "_confirmed", lambda pairs, *rest: sizes.append(pairs.count()) or confirmed(pairs, *rest))
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.doc_id for r in got.where("n_removed_lines > 0").collect()] == [150]
+    assert sizes[-1] == 0 and max(sizes) <= 20 * len(texts)
+
+
+def test_edit_distances_of_one_line_to_others():
+    rng = np.random.default_rng(5)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            new = [i]
+            for j, y in enumerate(b, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+            row = new
+        return row[-1]
+
+    for most in range(8):
+        words = rng.integers(0, 4, 20)
+        sizes = rng.integers(20 - most, 21 + most, 30)
+        others = [np.where(rng.random(n) < 0.1, 9, np.resize(words, n)) for n in sizes]
+        got = lines_module._edit_distances(words, np.concatenate(others), np.cumsum(sizes) - sizes, sizes, most)
+        want = np.array([distance(words, x) for x in others])
+        assert ((got == want) | ((got > most) & (want > most))).all()
+
+
 def test_fuzzy_lines_equal_brute_force(spark):
     """Pairs at the least similarity, and many lines that share a key and differ."""
     rng = np.random.default_rng(4)
