@@ -3,6 +3,7 @@
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -210,3 +211,12 @@ def test_broken_pages_are_read_once(broken):
     assert language._HIDDEN.sub(" ", page).startswith("one &lt; two")
     assert time.perf_counter() - began < 1
     assert language._HIDDEN.sub("", "a < b <b>c</b> <!-- x > y --> d") == "a < b c  d"
+
+
+def test_patterns_of_many_lengths_take_little_memory():
+    tracemalloc.start()
+    patterns = packing._exact_patterns(np.ones(2049, np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(patterns) > 300_000 and (patterns.sum(1) == 2048).all()
+    assert peak < 40_000_000
