@@ -67,7 +67,8 @@ def prepare(raw: DataFrame) -> DataFrame:
 def review_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, labelled, complete reviews numbered 1..N by row_id (gap-free,
     the same on any partitioning)."""
-    prepared = prepare(read_table(spark, data_dir, BOOKS)).distinct()
+    # Copies are told apart after the shuffle: before it, a task would hold all texts of its part of the file.
+    prepared = prepare(read_table(spark, data_dir, BOOKS)).repartition("row_id").distinct()
     numbered = dense_number(prepared, [F.col("row_id")], "id")
     return numbered.select(F.col("id").cast("int"), "reviewText", "label", "row_id")
 

@@ -239,3 +239,13 @@ def test_regularisation_is_chosen_on_training_rows(spark):
     train, lr = spark.createDataFrame(rows, ["id", "y", "features"]), LogisticRegression(labelCol="y")
     assert tuning.regularisation_by_loss(train, lr, (1.0, 0.01, 0.3), "id") == 0.01
     assert tuning.regularisation_by_loss(train, lr, (0.01, 1.0), "id", share=0.0) == 1.0
+
+
+def test_copies_of_reviews_are_found_after_the_shuffle(spark, tmp_path, monkeypatch):
+    """Before it, a task would hold all texts of its part of the file in memory."""
+    spark.createDataFrame([], reviews.BOOK_REVIEW_SCHEMA).write.parquet(f"{tmp_path}/book_reviews.parquet")
+    seen = []
+    monkeypatch.setattr(reviews, "dense_number", lambda df, *_: seen.append(df) or df.withColumn("id", F.lit(1)))
+    reviews.review_prep(spark, str(tmp_path))
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange")[-1]
